@@ -17,17 +17,20 @@ from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, runnin
 DATABASE = "loan_book"
 
 
-def ingest_seed(spark: SparkSession, loans: DataFrame, table: str, database: str = DATABASE) -> DataFrame:
+def ingest_seed(
+    spark: SparkSession, loans: DataFrame, table: str, database: str = DATABASE, location: str | None = None
+) -> DataFrame:
     """Tag seed rows with origin 'batch' and the load time, replacing ``database.table``."""
     use_database(spark, database)
     name = f"{database}.{table}"
-    save_table(L.tag_seed(loans), name)
+    save_table(L.tag_seed(loans), name, path=location)
     return spark.table(name)
 
 
 def loan_seed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The loan seed loaded into ``loan_book.loans``."""
-    return ingest_seed(spark, load(spark, root, "loans"), "loans")
+    location = os.path.join(run_folder(spark, "loan_seed"), "table")
+    return ingest_seed(spark, load(spark, root, "loans"), "loans", location=location)
 
 
 def run_fan_in(spark: SparkSession, root: str, feed_path: str, trigger: dict | None = None) -> LoanBook:
@@ -108,7 +111,7 @@ FROM ({_BOOK_ROWS_SQL}) GROUP BY addr_state, type
 """
 
 
-def merge_feed(spark: SparkSession, table: str, feed: DataFrame, staging: str) -> DataFrame:
+def merge_feed(spark: SparkSession, table: str, feed: DataFrame, staging: str, location: str | None = None) -> DataFrame:
     """Upsert ``feed`` into loan-book table ``table`` by loan_id; idempotent.
 
     The merged state is first written to ``staging`` (a table cannot be
@@ -116,7 +119,7 @@ def merge_feed(spark: SparkSession, table: str, feed: DataFrame, staging: str) -
     """
     merged = L.current_state(spark.table(table), feed)
     merged.write.mode("overwrite").parquet(staging)
-    save_table(spark.read.parquet(staging), table)
+    save_table(spark.read.parquet(staging), table, path=location)
     return spark.table(table)
 
 
@@ -125,8 +128,9 @@ def loan_current_state(spark: SparkSession, root: str) -> DataFrame:
     use_database(spark, DATABASE)
     table = f"{DATABASE}.loans_current"
     run = run_folder(spark, "loan_merge")
-    save_table(L.seed_versions(load(spark, root, "loans")), table)
-    return merge_feed(spark, table, load(spark, root, "loan_feed", L.FEED_SCHEMA), os.path.join(run, "staging"))
+    save_table(L.seed_versions(load(spark, root, "loans")), table, path=os.path.join(run, "seed"))
+    feed = load(spark, root, "loan_feed", L.FEED_SCHEMA)
+    return merge_feed(spark, table, feed, os.path.join(run, "staging"), os.path.join(run, "merged"))
 
 
 LOAN_CURRENT_STATE_SQL = """

@@ -268,7 +268,7 @@ def ride_block_and_extremes_publish(spark: SparkSession, root: str) -> DataFrame
 
 
 def load_validated(
-    spark: SparkSession, rides: DataFrame, table: str, quarantine: str
+    spark: SparkSession, rides: DataFrame, table: str, quarantine: str, location: str | None = None
 ) -> DataFrame:
     """Load rides into ``table`` with numeric prices; rejected rows go to ``quarantine`` with a reason.
 
@@ -278,7 +278,7 @@ def load_validated(
     validated = R.validate_rides(rides).persist()
     try:
         overwrite_parquet(R.rejected_rides(validated), quarantine)
-        save_table(R.accepted_rides(validated), table)
+        save_table(R.accepted_rides(validated), table, path=location)
     finally:
         validated.unpersist()
     return spark.table(table)
@@ -289,7 +289,9 @@ def ride_load_validated(spark: SparkSession, root: str) -> DataFrame:
     rides = rides_table(spark, root)
     out = run_folder(spark, "ride_load")
     use_database(spark, "ride_store")
-    return load_validated(spark, rides, "ride_store.rides_validated", os.path.join(out, "quarantine"))
+    return load_validated(
+        spark, rides, "ride_store.rides_validated", os.path.join(out, "quarantine"), os.path.join(out, "table")
+    )
 
 
 RIDE_LOAD_VALIDATED_SQL = """
@@ -301,10 +303,12 @@ WHERE (price IS NULL OR price = '' OR regexp_full_match(price, '[0-9]+(,[0-9]{1,
 """
 
 
-def table_path_roundtrip(spark: SparkSession, report: DataFrame, path: str, name: str) -> DataFrame:
+def table_path_roundtrip(
+    spark: SparkSession, report: DataFrame, path: str, name: str, location: str | None = None
+) -> DataFrame:
     """Store ``report`` as a table at ``path``, read it back by location, save it as catalog table ``name``."""
     save_table_path(report, path)
-    save_table(read_table_path(spark, path), name)
+    save_table(read_table_path(spark, path), name, path=location)
     return spark.table(name)
 
 
@@ -312,8 +316,10 @@ def report_table_path_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Per-user 2018 ride counts stored at a path, then registered as ``ride_store.user_ride_counts_2018``."""
     report = R.user_ride_counts(rides_table(spark, root), 2018)
     use_database(spark, "ride_store")
-    path = os.path.join(run_folder(spark, "ride_counts_table"), "user_ride_counts_2018")
-    return table_path_roundtrip(spark, report, path, "ride_store.user_ride_counts_2018")
+    run = run_folder(spark, "ride_counts_table")
+    return table_path_roundtrip(
+        spark, report, os.path.join(run, "report"), "ride_store.user_ride_counts_2018", os.path.join(run, "table")
+    )
 
 
 REPORT_TABLE_PATH_ROUNDTRIP_SQL = USER_RIDE_COUNTS_2018_SQL

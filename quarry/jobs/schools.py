@@ -10,13 +10,19 @@ from quarry.sinks import drop_tables, save_table, use_database
 from quarry.sources import read_csv_inferred
 
 
-def load_registry(spark: SparkSession, path: str, database: str = "schools_db", table: str = "colegios") -> DataFrame:
+def load_registry(
+    spark: SparkSession,
+    path: str,
+    database: str = "schools_db",
+    table: str = "colegios",
+    location: str | None = None,
+) -> DataFrame:
     """Registry file (semicolon, header, inferred types) -> 29-column catalog table, recreated each run."""
     raw = read_csv_inferred(spark, path, sep=";")
     use_database(spark, database)
     name = f"{database}.{table}"
     drop_tables(spark, [name])
-    save_table(K.registry_columns(raw), name)
+    save_table(K.registry_columns(raw), name, path=location)
     return spark.table(name)
 
 

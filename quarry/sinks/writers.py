@@ -22,9 +22,12 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Create or replace a managed catalog table."""
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
+def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
+    """Create or replace a catalog table; managed, or stored at ``path`` when given."""
+    w = df.write.format(fmt).mode("overwrite")
+    if path is not None:
+        w = w.option("path", path)
+    w.saveAsTable(name)
 
 
 def save_table_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
