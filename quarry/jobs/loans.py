@@ -11,7 +11,7 @@ from quarry.plans import loans as L
 from quarry.session import run_folder, unique_name
 from quarry.sinks import create_table_as, save_table, use_database
 from quarry.sources import table_path
-from quarry.streaming import AVAILABLE_NOW, stop_all
+from quarry.streaming import AVAILABLE_NOW, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed
 
 DATABASE = "loan_book"
@@ -34,17 +34,16 @@ def loan_seed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fan_in(spark: SparkSession, root: str, feed_path: str, trigger: dict | None = None) -> LoanBook:
-    """Seed plus both writers over ``feed_path`` in a new run folder, run until the feed is drained."""
+    """Seed plus both writers over ``feed_path`` in a new run folder.
+
+    Writers append a micro-batch every 5 seconds by default; this job passes
+    ``AVAILABLE_NOW`` so they commit everything that has arrived and stop.
+    """
     run = run_folder(spark, "loan_book")
     book = LoanBook(DATABASE, os.path.join(run, "tables"), os.path.join(run, "checkpoints"))
     reset_catalog(spark, book)
     write_seed(spark, book, load(spark, root, "loans"))
-    queries = start_writers(spark, book, feed_path, trigger or AVAILABLE_NOW)
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        stop_all(queries)
+    drain(start_writers(spark, book, feed_path, trigger or AVAILABLE_NOW))
     publish_view(spark, book)
     return book
 

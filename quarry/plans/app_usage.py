@@ -22,15 +22,18 @@ def top_user(opens: DataFrame, year: int = 2018) -> DataFrame:
     return best_row(counted, [desc("num_visit"), asc("user_id")])
 
 
-def daily_distinct_users(opens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per ``yyyy-MM-dd`` day (HyperLogLog++, relative error ``rsd``).
+def daily_distinct_users(opens: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per ``yyyy-MM-dd`` day from a DataSketches HLL sketch.
 
-    The sketch merges map-side, so no day's user ids are ever gathered in one task.
+    Small days are counted from exact coupons and large ones with a relative
+    standard error of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at 14), so a
+    quiet day is not off by one user. Sketches merge map-side, so no day's user
+    ids are ever gathered in one task.
     """
     return (
         opens.filter(F.col("open_time").isNotNull() & F.col("user_id").isNotNull())
         .groupBy(time_label("open_time", "day").alias("day"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users"))
     )
 
 

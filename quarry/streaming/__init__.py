@@ -3,6 +3,7 @@
 from quarry.streaming.core import (
     AVAILABLE_NOW,
     EVERY_5_SECONDS,
+    drain,
     read_stream_files,
     read_stream_rate,
     read_stream_table,
@@ -14,6 +15,7 @@ from quarry.streaming.core import (
 __all__ = [
     "AVAILABLE_NOW",
     "EVERY_5_SECONDS",
+    "drain",
     "read_stream_files",
     "read_stream_rate",
     "read_stream_table",

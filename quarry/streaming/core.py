@@ -107,6 +107,16 @@ def running_count(
     )
 
 
+def drain(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until every query has committed all input available now, then stop them all."""
+    queries = list(queries)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        stop_all(queries)
+
+
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
     """Stop every given stream, waiting for each to finish its current batch."""
     for q in queries:
