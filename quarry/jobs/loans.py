@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.jobs.common import load
 from quarry.plans import loans as L
 from quarry.session import run_folder, unique_name
-from quarry.sinks import create_table_as, save_table, use_database
+from quarry.sinks import create_table_as, save_table, ensure_database
 from quarry.sources import table_path
 from quarry.streaming import AVAILABLE_NOW, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed
@@ -21,7 +21,7 @@ def ingest_seed(
     spark: SparkSession, loans: DataFrame, table: str, database: str = DATABASE, location: str | None = None
 ) -> DataFrame:
     """Tag seed rows with origin 'batch' and the load time, replacing ``database.table``."""
-    use_database(spark, database)
+    ensure_database(spark, database)
     name = f"{database}.{table}"
     save_table(L.tag_seed(loans), name, path=location)
     return spark.table(name)
@@ -124,7 +124,7 @@ def merge_feed(spark: SparkSession, table: str, feed: DataFrame, staging: str, l
 
 def loan_current_state(spark: SparkSession, root: str) -> DataFrame:
     """One current row per loan after upserting the feed into the seed."""
-    use_database(spark, DATABASE)
+    ensure_database(spark, DATABASE)
     table = f"{DATABASE}.loans_current"
     run = run_folder(spark, "loan_merge")
     save_table(L.seed_versions(load(spark, root, "loans")), table, path=os.path.join(run, "seed"))
@@ -150,7 +150,7 @@ def copy_by_sql(spark: SparkSession, name: str, source_path: str, location: str
 
 def loan_ctas_copy(spark: SparkSession, root: str) -> DataFrame:
     """A new catalog table holding the loan seed files' rows, created by one SQL statement."""
-    use_database(spark, DATABASE)
+    ensure_database(spark, DATABASE)
     name = f"{DATABASE}.{unique_name('loans_copy')}"
     location = os.path.join(run_folder(spark, "loan_copy"), "table")
     return copy_by_sql(spark, name, table_path(root, "loans"), location)

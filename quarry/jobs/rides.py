@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.jobs.common import load, sql_round
 from quarry.plans import rides as R
 from quarry.session import run_folder
-from quarry.sinks import overwrite_parquet, publish_reports, save_table, save_table_path, use_database
+from quarry.sinks import overwrite_parquet, publish_reports, save_table, save_table_path, ensure_database
 from quarry.sources import read_table_path
 
 # Shared SQL fragments: whole-second epoch, parsed decimal-comma price, the two duration measures.
@@ -231,6 +231,18 @@ GROUP BY tier
 """
 
 
+def ride_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rides, priced rides and parsed revenue per start month."""
+    return R.revenue_by_month(rides_table(spark, root))
+
+
+RIDE_REVENUE_BY_MONTH_SQL = f"""
+SELECT strftime({_UTC.format(c='start_time')}, '%Y-%m') AS month, count(*) AS rides, count({_PRICE}) AS priced_rides,
+       {sql_round(f"sum({_PRICE})", 2)} AS revenue
+FROM rides GROUP BY 1 ORDER BY 1 DESC
+"""
+
+
 def six_reports(rides: DataFrame) -> dict[str, DataFrame]:
     """The six reports of the ride reporting job, by folder name."""
     return {
@@ -288,7 +300,7 @@ def ride_load_validated(spark: SparkSession, root: str) -> DataFrame:
     """Validated load of the ride export into ``ride_store.rides_validated``."""
     rides = rides_table(spark, root)
     out = run_folder(spark, "ride_load")
-    use_database(spark, "ride_store")
+    ensure_database(spark, "ride_store")
     return load_validated(
         spark, rides, "ride_store.rides_validated", os.path.join(out, "quarantine"), os.path.join(out, "table")
     )
@@ -315,7 +327,7 @@ def table_path_roundtrip(
 def report_table_path_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Per-user 2018 ride counts stored at a path, then registered as ``ride_store.user_ride_counts_2018``."""
     report = R.user_ride_counts(rides_table(spark, root), 2018)
-    use_database(spark, "ride_store")
+    ensure_database(spark, "ride_store")
     run = run_folder(spark, "ride_counts_table")
     return table_path_roundtrip(
         spark, report, os.path.join(run, "report"), "ride_store.user_ride_counts_2018", os.path.join(run, "table")

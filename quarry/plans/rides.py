@@ -41,7 +41,7 @@ SHORT_LIMIT_S = 60
 MEDIUM_LIMIT_S = 300
 
 
-def _rounded(rides: DataFrame) -> F.Column:
+def _rounded() -> F.Column:
     return minutes_rounded("start_time", "finish_time")
 
 
@@ -69,7 +69,7 @@ def monthly_duration(rides: DataFrame, year: int | None = None) -> DataFrame:
 
 def priciest_rides(rides: DataFrame, k: int = 500) -> DataFrame:
     """The ``k`` dearest rides by parsed price, then rounded minutes (both descending), then id."""
-    ranked = rides.withColumn("tiempo_uso", _rounded(rides)).withColumn(
+    ranked = rides.withColumn("tiempo_uso", _rounded()).withColumn(
         "__price", parse_decimal_comma("price")
     )
     return top_k(ranked, [desc("__price"), desc("tiempo_uso"), asc("id")], k).drop("__price")
@@ -78,7 +78,7 @@ def priciest_rides(rides: DataFrame, k: int = 500) -> DataFrame:
 def scooter_averages(rides: DataFrame) -> DataFrame:
     """Per scooter: mean rounded minutes and mean parsed price, each rounded to 2 places."""
     return rides.groupBy("scooter_id").agg(
-        F.round(F.avg(_rounded(rides)), 2).alias("prom_tiempo_min"),
+        F.round(F.avg(_rounded()), 2).alias("prom_tiempo_min"),
         F.round(F.avg(parse_decimal_comma("price")), 2).alias("prom_costo"),
     )
 
@@ -122,7 +122,7 @@ def ride_ordinal(rides: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def block_averages(rides: DataFrame, size: int = 100, partitions: int | None = None) -> DataFrame:
     """Unrounded mean of rounded minutes per block of ``size`` consecutive rides in id order."""
-    minutes = rides.select("id", _rounded(rides).alias("__minutes"))
+    minutes = rides.select("id", _rounded().alias("__minutes"))
     numbered = row_ordinal(minutes, "id", "__pos", partitions)
     return numbered.groupBy(block_of("__pos", size).alias("id_new")).agg(
         F.avg("__minutes").alias("avg_ride_time")
@@ -156,7 +156,7 @@ def scooter_monthly_usage(rides: DataFrame) -> DataFrame:
     """Per scooter and ``yyyy-MM`` month: ride count and mean rounded minutes (2 places)."""
     return rides.groupBy("scooter_id", time_label("start_time", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("rides"),
-        F.round(F.avg(_rounded(rides)), 2).alias("mean_minutes"),
+        F.round(F.avg(_rounded()), 2).alias("mean_minutes"),
     )
 
 
@@ -174,6 +174,20 @@ def volume(df: DataFrame, ts: str, grain: str, count_name: str, after: str | Non
     return out.orderBy(desc("minute_time"))
 
 
+def revenue_by_month(rides: DataFrame) -> DataFrame:
+    """Per ``yyyy-MM`` start month: rides, priced rides and revenue (sum of parsed prices, 2 places), newest first."""
+    price = parse_decimal_comma("price")
+    return (
+        rides.groupBy(time_label("start_time", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.count(price).alias("priced_rides"),
+            F.round(F.sum(price), 2).alias("revenue"),
+        )
+        .orderBy(desc("month"))
+    )
+
+
 def duration_quantiles(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of rounded minutes per start year.
 
@@ -181,7 +195,7 @@ def duration_quantiles(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
     summarised map-side; relative rank error is about ``1 / accuracy``.
     """
     df = rides.filter(F.col("finish_time").isNotNull())
-    q = F.percentile_approx(_rounded(df), [0.5, 0.9], accuracy)
+    q = F.percentile_approx(_rounded(), [0.5, 0.9], accuracy)
     return (
         df.groupBy(F.year("start_time").alias("year"))
         .agg(q.alias("__q"))

@@ -4,6 +4,7 @@ from quarry.sinks.writers import (
     append_parquet,
     create_table_as,
     drop_tables,
+    ensure_database,
     overwrite_parquet,
     publish_reports,
     save_table,
@@ -17,6 +18,7 @@ __all__ = [
     "append_parquet",
     "create_table_as",
     "drop_tables",
+    "ensure_database",
     "overwrite_parquet",
     "publish_reports",
     "save_table",

@@ -44,9 +44,14 @@ def create_table_as(
     return spark.table(name)
 
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create a database if missing, leaving the session's current database as it is."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+
+
 def use_database(spark: SparkSession, name: str) -> None:
     """Create a database if missing and make it current."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    ensure_database(spark, name)
     spark.catalog.setCurrentDatabase(name)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.loans import FEED_SCHEMA, tag_feed, tag_seed
-from quarry.sinks import drop_tables, use_database
+from quarry.sinks import drop_tables, ensure_database
 from quarry.streaming.core import EVERY_5_SECONDS, read_stream_files, read_stream_table, running_count, stream_to_table
 
 WRITERS = ("A", "B")
@@ -49,7 +49,7 @@ class LoanBook:
 
 def write_seed(spark: SparkSession, book: LoanBook, loans: DataFrame, load_time: dt.datetime | None = None) -> None:
     """Replace the seed table with the tagged seed rows and publish the loan-book view."""
-    use_database(spark, book.database)
+    ensure_database(spark, book.database)
     (
         tag_seed(loans, load_time)
         .write.mode("overwrite")
@@ -63,7 +63,7 @@ def start_writers(
     spark: SparkSession, book: LoanBook, feed_path: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
     """Start one checkpointed append stream per writer tag, reading the feed as it arrives."""
-    use_database(spark, book.database)
+    ensure_database(spark, book.database)
     queries = []
     for w in book.writers:
         feed = read_stream_files(spark, feed_path, FEED_SCHEMA)
@@ -88,7 +88,7 @@ def publish_view(spark: SparkSession, book: LoanBook) -> DataFrame:
 
 def reset_catalog(spark: SparkSession, book: LoanBook) -> None:
     """Forget catalog entries of an earlier book with these names (their folders stay)."""
-    use_database(spark, book.database)
+    ensure_database(spark, book.database)
     spark.sql(f"DROP VIEW IF EXISTS {book.view}")
     drop_tables(spark, book.members)
 
