@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,13 +76,21 @@ def share_view(df: DataFrame, name: str) -> str:
     return f"{db}.{name}"
 
 
-def publish_reports(spark: SparkSession, reports: Mapping[str, DataFrame], root: str) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], root: str, concurrency: int = 4
+) -> DataFrame:
     """Write each report to ``root/<name>`` (replacing it) and return ``(report, row_count)``.
 
-    The counts are read back from the written folders, so they are what landed on storage.
+    The reports are independent jobs, so up to ``concurrency`` of them are
+    submitted at once and their stages share the executors. The counts are
+    read back from the written folders, so they are what landed on storage.
     """
-    for name, frame in reports.items():
-        overwrite_parquet(frame, os.path.join(root, name))
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        writes = [
+            pool.submit(overwrite_parquet, frame, os.path.join(root, name)) for name, frame in reports.items()
+        ]
+        for w in writes:
+            w.result()
     counts = [
         spark.read.parquet(os.path.join(root, name))
         .agg(F.count(F.lit(1)).alias("row_count"))
