@@ -4,6 +4,7 @@ from quarry.streaming.core import (
     AVAILABLE_NOW,
     EVERY_5_SECONDS,
     drain,
+    prefer_rocksdb_state,
     read_stream_files,
     read_stream_rate,
     read_stream_table,
@@ -16,6 +17,7 @@ __all__ = [
     "AVAILABLE_NOW",
     "EVERY_5_SECONDS",
     "drain",
+    "prefer_rocksdb_state",
     "read_stream_files",
     "read_stream_rate",
     "read_stream_table",

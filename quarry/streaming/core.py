@@ -17,6 +17,19 @@ from pyspark.sql.types import StructType
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap) unless a provider is already configured.
+
+    The provider is recorded in each query's checkpoint, so a query that was
+    started with another provider keeps using it after a restart.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
 
 def read_stream_rate(spark: SparkSession, rows_per_second: int = 100) -> DataFrame:
     """Source of ``(timestamp, value)`` rows at a fixed rate."""
@@ -91,6 +104,7 @@ def running_count(
     batch; it replaces ``out_path`` so readers always see the latest totals,
     and a replayed batch writes the same totals again.
     """
+    prefer_rocksdb_state(stream.sparkSession)
     counts = stream.groupBy(*keys).count()
     if count_name != "count":
         counts = counts.withColumnRenamed("count", count_name)
