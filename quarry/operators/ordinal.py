@@ -36,9 +36,12 @@ def row_ordinal(
     cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if probs else []
     splits = [float("-inf"), *cuts, float("inf")]
     keyed = df.withColumn("__key", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(
-        splits=splits, inputCol="__key", outputCol="__bucket", handleInvalid="keep"
-    ).transform(keyed)
+    if cuts:
+        bucketed = Bucketizer(
+            splits=splits, inputCol="__key", outputCol="__bucket", handleInvalid="keep"
+        ).transform(keyed)
+    else:
+        bucketed = keyed.withColumn("__bucket", F.when(F.col("__key").isNotNull(), F.lit(0.0)))
     # Null keys land in the last range; an integer range index keeps one shuffle for the window.
     ranged = bucketed.withColumn(
         "__range", F.coalesce(F.col("__bucket").cast("int"), F.lit(len(splits) - 1))
