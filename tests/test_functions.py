@@ -141,3 +141,14 @@ def test_expressions_stay_in_the_jvm(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp):
+    import os
+
+    from quarry.cli import main, resolve
+
+    assert resolve("rides.priciest_rides").__name__ == "priciest_rides"
+    out = os.path.join(tmp, "out")
+    main(["rides.user_ride_counts_2018", sf0001, out])
+    assert spark.read.parquet(out).count() > 0

@@ -135,3 +135,22 @@ def test_app_usage_rules(spark):
     rides = spark.createDataFrame([ride(1, 4, t, 60, "1")], R.RIDES_SCHEMA)
     got = sorted(tuple(r) for r in opens_vs_rides(opens, rides).collect())
     assert got == [(1, 2, 0), (2, 2, 0), (4, 0, 1)]
+
+
+def test_calendar_rules(spark):
+    jan17 = dt.datetime(2017, 1, 10, 8, 0, tzinfo=UTC)
+    jan18 = dt.datetime(2018, 1, 20, 8, 0, tzinfo=UTC)
+    rows = [ride(1, 1, jan17, 120, "1"), ride(2, 1, jan18, 240, "1"), ride(3, 1, jan18, None, "1")]
+    df = spark.createDataFrame(rows, R.RIDES_SCHEMA)
+    assert [tuple(r) for r in R.monthly_duration(df).collect()] == [(1, 3.0)]
+    assert [tuple(r) for r in R.monthly_duration(df, 2018).collect()] == [(1, 4.0)]
+    cut = dt.datetime(2018, 7, 31, 23, 59, tzinfo=UTC)
+    opens = spark.createDataFrame(
+        [(1, cut), (1, cut + dt.timedelta(minutes=2)), (1, None)], "user_id bigint, open_time timestamp"
+    )
+    days = [tuple(r) for r in R.volume(opens, "open_time", "day", "n", after="2018-07-31").collect()]
+    minutes = [tuple(r) for r in R.volume(opens, "open_time", "minute", "n", after="2018-07-31").collect()]
+    months = [tuple(r) for r in R.volume(opens, "open_time", "month", "n").collect()]
+    assert days == [("2018-08-01", 1)]
+    assert minutes == [("2018-08-01 00:01", 1), ("2018-07-31 23:59", 1)]
+    assert months == [("2018-08", 1), ("2018-07", 1), (None, 1)]
