@@ -3,14 +3,21 @@
 ``row_number()`` over an unpartitioned window pulls every row into one task.
 Instead the order key is cut into ranges at approximate quantiles (a small,
 mergeable sketch; only the cut points reach the driver). Each row's range is a
-deterministic function of its key, so every branch of the plan agrees on it
+deterministic function of the row, so every branch of the plan agrees on it
 however often it is recomputed. Rows are numbered inside their range by a
 window partitioned on the range, the per-range row counts (one row per range)
 are prefix-summed, and those offsets are broadcast back.
+
+A key value that covers several quantile steps (a hot key) is spread over as
+many sub-ranges by a hash of the whole row. Rows tied on the key are
+interchangeable, so the block they occupy is the same whichever sub-range
+numbers them first.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,15 +32,16 @@ def row_ordinal(
 ) -> DataFrame:
     """Add ``name``: the row's position 0..n-1 in ascending ``order_col`` order (nulls last).
 
-    ``order_col`` must be numeric. Rows that tie on it must be interchangeable
-    (exact copies), since their mutual order is not defined. The result does
-    not depend on the input's partitioning. The offsets table has one row per
-    range, so its broadcast is bounded by ``partitions``, not by the data.
+    ``order_col`` must be numeric. Rows that tie on it must be interchangeable,
+    since their mutual order is not defined. The result does not depend on the
+    input's partitioning. The offsets table has one row per range, so its
+    broadcast is bounded by ``partitions``, not by the data.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if probs else []
+    raw = df.approxQuantile(order_col, probs, relative_error) if probs else []
+    cuts = sorted(set(raw))
     splits = [float("-inf"), *cuts, float("inf")]
     keyed = df.withColumn("__key", F.col(order_col).cast("double"))
     if cuts:
@@ -42,10 +50,30 @@ def row_ordinal(
         ).transform(keyed)
     else:
         bucketed = keyed.withColumn("__bucket", F.when(F.col("__key").isNotNull(), F.lit(0.0)))
-    # Null keys land in the last range; an integer range index keeps one shuffle for the window.
-    ranged = bucketed.withColumn(
-        "__range", F.coalesce(F.col("__bucket").cast("int"), F.lit(len(splits) - 1))
-    ).drop("__key", "__bucket")
+    # Null keys land in the last bucket.
+    bucket = F.coalesce(F.col("__bucket").cast("int"), F.lit(len(splits) - 1))
+
+    # A cut repeated m times marks a key holding about m / n of the rows: give it m sub-ranges.
+    hot = {v: m for v, m in Counter(raw).items() if m > 1}
+    width = max(hot.values(), default=0) + 1
+    if hot:
+        # Bucket j + 1 starts at cuts[j]; its hot value sorts before every other key in it.
+        by_bucket = {cuts.index(v) + 1: (v, m) for v, m in hot.items()}
+        spread = F.create_map(*[x for b, (_, m) in by_bucket.items() for x in (F.lit(b), F.lit(m))])
+        start = F.create_map(*[x for b, (v, _) in by_bucket.items() for x in (F.lit(b), F.lit(v))])
+        m_b = F.element_at(spread, bucket)
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        sub = (
+            F.when(m_b.isNull(), F.lit(0))
+            .when(F.col("__key") == F.element_at(start, bucket), F.pmod(row_hash, m_b).cast("int"))
+            .otherwise(m_b)
+        )
+    else:
+        sub = F.lit(0)
+    ranged = bucketed.withColumn("__range", bucket.cast("long") * F.lit(width) + sub.cast("long")).drop(
+        "__key", "__bucket"
+    )
+
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         "__range",

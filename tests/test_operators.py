@@ -107,3 +107,16 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame(rows, "k int, t int, p double, v string")
     out = {r.k: r.v for r in latest_per_key(df, "k", ["t", "p"], ["v"]).collect()}
     assert out == {1: "b", 2: "d"}
+
+
+def test_row_ordinal_spreads_a_hot_key(spark):
+    # A third of the rows share one key; they differ in another column, so they can be spread.
+    rows = [(i, i) for i in range(3000)] + [(1500, 10_000 + j) for j in range(1500)]
+    df = spark.createDataFrame(rows, "k bigint, other bigint").repartition(5)
+    out = row_ordinal(df, "k", partitions=8)
+    got = sorted((r.ordinal, r.k) for r in out.collect())
+    assert [o for o, _ in got] == list(range(4500))
+    assert [k for _, k in got] == sorted(k for k, _ in rows)
+    # The hot key's rows are numbered in more than one task.
+    tasks = out.filter("k = 1500").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1

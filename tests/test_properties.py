@@ -11,6 +11,7 @@ from quarry.operators import asc, desc, extremes, first_n_per_group, row_ordinal
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 keys = st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=0, max_size=60)
+hot_keys = st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=0, max_size=80)
 
 
 @SETTINGS
@@ -23,6 +24,16 @@ def test_row_ordinal_is_the_sorted_position(spark, values, parts, ranges):
     assert [k for _, k in got] == want
 
 
+@SETTINGS
+@given(values=hot_keys, parts=st.integers(1, 6), ranges=st.integers(2, 8))
+def test_row_ordinal_with_hot_keys(spark, values, parts, ranges):
+    rows = [(v, i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k bigint, i int").repartition(parts)
+    got = sorted((r.ordinal, r.k) for r in row_ordinal(df, "k", partitions=ranges).collect())
+    assert [o for o, _ in got] == list(range(len(values)))
+    assert [k for _, k in got] == sorted(values, key=lambda v: (v is None, v if v is not None else 0))
+
+
 @SETTINGS
 @given(values=keys, k=st.integers(1, 8), parts=st.integers(1, 4))
 def test_top_k_and_extremes(spark, values, k, parts):
