@@ -45,7 +45,7 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
 SALES_SUMMARY_SQL = """
 SELECT PRODUCTO, CLIENTE, sum(CAST(CANTIDAD AS DOUBLE)) AS CANTIDAD_TOTAL,
        sum(CAST(PRECIO AS DOUBLE)) AS VENTA_TOTAL
-FROM ticket_lines GROUP BY PRODUCTO, CLIENTE ORDER BY PRODUCTO DESC NULLS LAST
+FROM ticket_lines GROUP BY PRODUCTO, CLIENTE ORDER BY PRODUCTO DESC NULLS LAST, CLIENTE ASC NULLS LAST
 """
 
 

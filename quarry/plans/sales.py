@@ -41,14 +41,18 @@ def line_total_and_tax(lines: DataFrame, rate: float = TAX_RATE) -> DataFrame:
 
 
 def sales_summary(lines: DataFrame) -> DataFrame:
-    """Per product and client: summed quantity and summed unit price (quantity ignored), product descending."""
+    """Per product and client: summed quantity and summed unit price (quantity ignored), product descending.
+
+    Clients break ties within a product, so the output order is fixed and a
+    best-selling product's rows can be split across sort tasks.
+    """
     return (
         lines.groupBy("PRODUCTO", "CLIENTE")
         .agg(
             F.sum(widen("CANTIDAD")).alias("CANTIDAD_TOTAL"),
             F.sum(widen("PRECIO")).alias("VENTA_TOTAL"),
         )
-        .orderBy(desc("PRODUCTO"))
+        .orderBy(desc("PRODUCTO"), asc("CLIENTE"))
     )
 
 
