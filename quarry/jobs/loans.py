@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.jobs.common import load
 from quarry.plans import loans as L
 from quarry.session import run_folder, unique_name
-from quarry.sinks import create_table_as, save_table, ensure_database
+from quarry.sinks import create_table_as, ensure_database, save_table
 from quarry.sources import table_path
 from quarry.streaming import AVAILABLE_NOW, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed

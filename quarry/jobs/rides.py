@@ -1,4 +1,4 @@
-"""Ride-usage jobs over the raw ride export (``rides``) and app opens (``app_opens``).
+"""Ride-usage jobs over the raw ride export (``rides``).
 
 The ``*_SQL`` constants state the same results in portable SQL over tables
 registered under their names; the test suite checks each job against them.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.jobs.common import load, sql_round
 from quarry.plans import rides as R
 from quarry.session import run_folder
-from quarry.sinks import overwrite_parquet, publish_reports, save_table, save_table_path, ensure_database
+from quarry.sinks import ensure_database, overwrite_parquet, publish_reports, save_table, save_table_path
 from quarry.sources import read_table_path
 
 # Shared SQL fragments: whole-second epoch, parsed decimal-comma price, the two duration measures.
