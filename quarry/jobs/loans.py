@@ -18,12 +18,17 @@ DATABASE = "loan_book"
 
 
 def ingest_seed(
-    spark: SparkSession, loans: DataFrame, table: str, database: str = DATABASE, location: str | None = None
+    spark: SparkSession,
+    loans: DataFrame,
+    table: str,
+    database: str = DATABASE,
+    location: str | None = None,
+    tag: str = L.SEED_TAG,
 ) -> DataFrame:
-    """Tag seed rows with origin 'batch' and the load time, replacing ``database.table``."""
+    """Tag seed rows with their origin (``tag``) and the load time, replacing ``database.table``."""
     ensure_database(spark, database)
     name = f"{database}.{table}"
-    save_table(L.tag_seed(loans), name, path=location)
+    save_table(L.tag_seed(loans, tag=tag), name, path=location)
     return spark.table(name)
 
 

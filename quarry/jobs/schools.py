@@ -16,13 +16,15 @@ def load_registry(
     database: str = "schools_db",
     table: str = "colegios",
     location: str | None = None,
+    columns: list[str] | None = None,
+    sep: str = ";",
 ) -> DataFrame:
-    """Registry file (semicolon, header, inferred types) -> 29-column catalog table, recreated each run."""
-    raw = read_csv_inferred(spark, path, sep=";")
+    """Registry file (header, inferred types) -> catalog table of the analytic columns, recreated each run."""
+    raw = read_csv_inferred(spark, path, sep=sep)
     use_database(spark, database)
     name = f"{database}.{table}"
     drop_tables(spark, [name])
-    save_table(K.registry_columns(raw), name, path=location)
+    save_table(raw.select(*(columns or K.REGISTRY_COLUMNS)), name, path=location)
     return spark.table(name)
 
 

@@ -7,6 +7,8 @@ minute) and *completed minutes* (exact instants, truncated).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -36,9 +38,27 @@ RIDES_SCHEMA = StructType(
     ]
 )
 
-# Tariff tiers by duration in seconds: short below 60, medium up to 300 inclusive, long above.
-SHORT_LIMIT_S = 60
-MEDIUM_LIMIT_S = 300
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """Ride tariff by duration in seconds.
+
+    Short rides (below ``short_limit``) cost ``short_factor`` x U[short_range);
+    medium rides (up to ``medium_limit`` inclusive) ``medium_factor`` x U[medium_range);
+    longer rides ``long_factor`` x the historical maximum price.
+    """
+
+    short_limit: int = 60
+    medium_limit: int = 300
+    short_factor: float = 2.5
+    short_range: tuple[float, float] = (1.0, 5.0)
+    medium_factor: float = 3.0
+    medium_range: tuple[float, float] = (5.0, 10.0)
+    long_factor: float = 2.0
+
+
+DEFAULT_TARIFF = Tariff()
 
 
 def _rounded() -> F.Column:
@@ -120,10 +140,12 @@ def ride_ordinal(rides: DataFrame, partitions: int | None = None) -> DataFrame:
     return row_ordinal(rides.select("id"), "id", "ordinal", partitions)
 
 
-def block_averages(rides: DataFrame, size: int = 100, partitions: int | None = None) -> DataFrame:
-    """Unrounded mean of rounded minutes per block of ``size`` consecutive rides in id order."""
-    minutes = rides.select("id", _rounded().alias("__minutes"))
-    numbered = row_ordinal(minutes, "id", "__pos", partitions)
+def block_averages(
+    rides: DataFrame, size: int = 100, order_col: str = "id", partitions: int | None = None
+) -> DataFrame:
+    """Unrounded mean of rounded minutes per block of ``size`` consecutive rides in ``order_col`` order."""
+    minutes = rides.select(order_col, _rounded().alias("__minutes"))
+    numbered = row_ordinal(minutes, order_col, "__pos", partitions)
     return numbered.groupBy(block_of("__pos", size).alias("id_new")).agg(
         F.avg("__minutes").alias("avg_ride_time")
     )
@@ -135,18 +157,19 @@ def price_extremes(rides: DataFrame, k: int = 100) -> DataFrame:
     return extremes(priced, "price", k, tie=[asc("id")])
 
 
-def tier_of(seconds: F.Column) -> F.Column:
-    """Tariff tier of a duration in seconds; null stays null."""
+def tier_of(seconds: F.Column, tariff: Tariff = DEFAULT_TARIFF) -> F.Column:
+    """Tariff tier ('short', 'medium', 'long') of a duration in seconds; null stays null."""
     return (
-        F.when(seconds < SHORT_LIMIT_S, "short")
-        .when(seconds <= MEDIUM_LIMIT_S, "medium")
-        .when(seconds > MEDIUM_LIMIT_S, "long")
+        F.when(seconds < tariff.short_limit, "short")
+        .when(seconds <= tariff.medium_limit, "medium")
+        .when(seconds > tariff.medium_limit, "long")
     )
 
 
-def tier_profile(rides: DataFrame) -> DataFrame:
+def tier_profile(rides: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Rides per tariff tier of their whole-second duration, with mean parsed price (2 places)."""
-    return rides.groupBy(tier_of(seconds_between("start_time", "finish_time")).alias("tier")).agg(
+    tier = tier_of(seconds_between("start_time", "finish_time"), tariff)
+    return rides.groupBy(tier.alias("tier")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.round(F.avg(parse_decimal_comma("price")), 2).alias("mean_price"),
     )
