@@ -290,7 +290,7 @@ def load_validated(
     validated = R.validate_rides(rides).persist()
     try:
         overwrite_parquet(R.rejected_rides(validated), quarantine)
-        save_table(R.accepted_rides(validated), table, path=location)
+        save_table(R.accepted_rides(validated), table, path=location, rebalance=True)
     finally:
         validated.unpersist()
     return spark.table(table)

@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a Parquet dataset; a rerun leaves one copy."""
-    w = df.write.mode("overwrite")
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Ask adaptive execution for evenly sized output partitions (no tiny or huge files)."""
+    return df.hint("rebalance")
+
+
+def overwrite_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False
+) -> None:
+    """Replace a Parquet dataset; a rerun leaves one copy.
+
+    ``partition_by`` lays files out by column value so later filters prune
+    folders; ``rebalance`` evens out file sizes for large outputs.
+    """
+    w = (rebalanced(df) if rebalance else df).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -23,9 +34,11 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
+def save_table(
+    df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None, rebalance: bool = False
+) -> None:
     """Create or replace a catalog table; managed, or stored at ``path`` when given."""
-    w = df.write.format(fmt).mode("overwrite")
+    w = (rebalanced(df) if rebalance else df).write.format(fmt).mode("overwrite")
     if path is not None:
         w = w.option("path", path)
     w.saveAsTable(name)
