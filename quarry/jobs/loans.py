@@ -96,17 +96,9 @@ SELECT 'stream ' || writer AS type, count(*) AS count FROM loan_feed WHERE write
 
 
 def loan_amounts_by_state(spark: SparkSession, root: str) -> DataFrame:
-    """Per state and origin over the loan book: rows, funded and paid totals.
-
-    The book's rows are the seed and the feed through the same stateless
-    tagging the writers apply, so the batch form is used here.
-    """
-    loans = load(spark, root, "loans")
-    feed = load(spark, root, "loan_feed", L.FEED_SCHEMA)
-    book = L.tag_seed(loans)
-    for w in ("A", "B"):
-        book = book.unionByName(L.tag_feed(feed, w))
-    return L.amounts_by_state(book)
+    """Per state and origin over the live loan book: rows, funded and paid totals."""
+    book = run_fan_in(spark, root, table_path(root, "loan_feed"))
+    return L.amounts_by_state(spark.table(book.view))
 
 
 LOAN_AMOUNTS_BY_STATE_SQL = f"""
