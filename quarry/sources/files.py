@@ -50,11 +50,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header line and types inferred from the data (costs one extra pass)."""
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float = 1.0) -> DataFrame:
+    """CSV with a header line and types inferred from the data.
+
+    Inference costs one extra pass over the rows it samples; the default
+    reads them all so every value fits its inferred type.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
         .csv(path)
     )
