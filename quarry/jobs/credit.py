@@ -21,9 +21,6 @@ def load_portfolio(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return C.analytic_columns(read_csv_typed(spark, path, C.PORTFOLIO_SCHEMA, sep))
 
 
-PORTFOLIO_LOAD_SQL = f"SELECT {_COLS12} FROM credit_portfolio"
-
-
 def portfolio(spark: SparkSession, root: str) -> DataFrame:
     """The 12 analytic portfolio columns from the stored table."""
     return C.analytic_columns(load(spark, root, "credit_portfolio", C.PORTFOLIO_SCHEMA))

@@ -64,6 +64,3 @@ ORDER BY revenue DESC NULLS LAST, PRODUCTO LIMIT 10
 def load_ticket_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Ticket lines from a text file with header, bound by position to the declared five columns."""
     return read_csv_typed(spark, path, S.TICKET_LINES_SCHEMA, sep)
-
-
-TICKET_LINES_TYPED_LOAD_SQL = "SELECT CODIGO, PRODUCTO, CLIENTE, CANTIDAD, PRECIO FROM ticket_lines"
