@@ -90,11 +90,15 @@ def test_row_ordinal_has_no_single_task_window_over_rows(spark):
     assert "rangepartitioning(__range" in plan
 
 
-def test_attach_scalar_broadcasts_one_row(spark):
+def test_attach_scalar_reads_a_subquery(spark):
     df = spark.createDataFrame([(1, 2), (2, 6)], "k int, n int")
-    out = attach_scalar(df, df, F.sum("n").alias("total"))
-    assert sorted((r.k, r.total) for r in out.collect()) == [(1, 8), (2, 8)]
-    assert "BroadcastNestedLoopJoin" in out._jdf.queryExecution().executedPlan().toString()
+    out = attach_scalar(df, df, F.sum("n").alias("total"), F.max("k").alias("top"))
+    assert out.columns == ["k", "n", "total", "top"]
+    assert sorted((r.k, r.total, r.top) for r in out.collect()) == [(1, 8, 2), (2, 8, 2)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Subquery" in plan and "Join" not in plan
+    empty = df.limit(0)
+    assert [tuple(r) for r in attach_scalar(df, empty, F.sum("n").alias("t")).select("t").collect()] == [(None,), (None,)]
 
 
 def test_union_all_keeps_duplicates(spark):
