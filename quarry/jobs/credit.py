@@ -106,14 +106,16 @@ def segment_extremes(spark: SparkSession, root: str) -> DataFrame:
     return C.segment_extremes(portfolio(spark, root))
 
 
+_RANKED = f"""
+SELECT NIVEL_EDUCATIVO, PD,
+       row_number() OVER (PARTITION BY NIVEL_EDUCATIVO ORDER BY PD DESC, ID) AS hi,
+       row_number() OVER (PARTITION BY NIVEL_EDUCATIVO ORDER BY PD ASC, ID) AS lo
+FROM credit_portfolio WHERE NIVEL_EDUCATIVO IN ({_TEC}, {_UNI}) AND PD IS NOT NULL
+"""
 _EXTREMES = f"""
-SELECT NIVEL_EDUCATIVO, PD FROM (
-  SELECT NIVEL_EDUCATIVO, PD,
-         row_number() OVER (PARTITION BY NIVEL_EDUCATIVO ORDER BY PD DESC, ID) AS hi,
-         row_number() OVER (PARTITION BY NIVEL_EDUCATIVO ORDER BY PD ASC, ID) AS lo
-  FROM credit_portfolio WHERE NIVEL_EDUCATIVO IN ({_TEC}, {_UNI}) AND PD IS NOT NULL)
-CROSS JOIN (SELECT 1 AS side UNION ALL SELECT 2) s
-WHERE (side = 1 AND hi <= 5) OR (side = 2 AND lo <= 5)
+SELECT NIVEL_EDUCATIVO, PD FROM ({_RANKED}) WHERE hi <= 5
+UNION ALL
+SELECT NIVEL_EDUCATIVO, PD FROM ({_RANKED}) WHERE lo <= 5
 """
 SEGMENT_EXTREMES_SQL = _EXTREMES
 
