@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +60,18 @@ def write_seed(spark: SparkSession, book: LoanBook, loans: DataFrame, load_time:
 
 
 def start_writers(
-    spark: SparkSession, book: LoanBook, feed_path: str, trigger: dict | None = None
+    spark: SparkSession, book: LoanBook, feed_path: str | Mapping[str, str], trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Start one checkpointed append stream per writer tag, reading the feed as it arrives."""
+    """Start one checkpointed append stream per writer tag, reading the feed as it arrives.
+
+    ``feed_path`` is one shared feed (each writer keeps its own rows) or a
+    mapping from writer to that writer's own feed.
+    """
     ensure_database(spark, book.database)
     queries = []
     for w in book.writers:
-        feed = read_stream_files(spark, feed_path, FEED_SCHEMA)
+        path = feed_path[w] if isinstance(feed_path, Mapping) else feed_path
+        feed = read_stream_files(spark, path, FEED_SCHEMA)
         queries.append(
             stream_to_table(
                 tag_feed(feed, w),
