@@ -3,4 +3,8 @@
 Every job takes ``(spark, root)`` where ``root`` is the folder holding one
 Parquet table per name (``root/<name>.parquet``). Jobs that write keep their
 output under a new run folder inside the shared checkpoint folder.
+
+Constants named ``*_SQL`` beside a job state its result in DuckDB's SQL over
+the same tables (registered as views under their names); the test suite runs
+both and compares them.
 """

@@ -16,7 +16,7 @@ def load(spark: SparkSession, root: str, name: str, schema: StructType | None =
 
 
 def sql_round(expr: str, places: int) -> str:
-    """Portable SQL for rounding a double half away from zero at its shortest decimal form.
+    """DuckDB SQL for rounding a double half away from zero at its shortest decimal form.
 
     Spark rounds a double through its shortest decimal text (35.105 -> 35.11,
     0.8302499999999999 -> 0.8302), so the statement rounds that text as a decimal.

@@ -1,6 +1,6 @@
 """Ride-usage jobs over the raw ride export (``rides``).
 
-The ``*_SQL`` constants state the same results in portable SQL over tables
+The ``*_SQL`` constants state the same results in DuckDB's SQL dialect over tables
 registered under their names; the test suite checks each job against them.
 """
 
