@@ -132,7 +132,7 @@ def drain(queries: Iterable[StreamingQuery]) -> None:
 
 
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
-    """Stop every given stream, waiting for each to finish its current batch."""
+    """Stop every given stream that is still running; committed batches stay committed."""
     for q in queries:
         if q.isActive:
             q.stop()
