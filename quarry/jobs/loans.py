@@ -11,7 +11,7 @@ from quarry.plans import loans as L
 from quarry.session import run_folder, unique_name
 from quarry.sinks import create_table_as, ensure_database, save_table
 from quarry.sources import table_path
-from quarry.streaming import AVAILABLE_NOW, drain
+from quarry.streaming import AVAILABLE_NOW, EVERY_5_SECONDS, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed
 
 DATABASE = "loan_book"
@@ -41,21 +41,22 @@ def loan_seed_ingest(spark: SparkSession, root: str) -> DataFrame:
 def run_fan_in(spark: SparkSession, root: str, feed_path: str, trigger: dict | None = None) -> LoanBook:
     """Seed plus both writers over ``feed_path`` in a new run folder.
 
-    Writers append a micro-batch every 5 seconds by default; this job passes
-    ``AVAILABLE_NOW`` so they commit everything that has arrived and stop.
+    Writers append a micro-batch every 5 seconds by default; once everything
+    that has arrived is committed they are stopped. Reports over the book pass
+    ``AVAILABLE_NOW``, which commits the same rows without waiting for a tick.
     """
     run = run_folder(spark, "loan_book")
     book = LoanBook(DATABASE, os.path.join(run, "tables"), os.path.join(run, "checkpoints"))
     reset_catalog(spark, book)
     write_seed(spark, book, load(spark, root, "loans"))
-    drain(start_writers(spark, book, feed_path, trigger or AVAILABLE_NOW))
+    drain(start_writers(spark, book, feed_path, trigger or EVERY_5_SECONDS))
     publish_view(spark, book)
     return book
 
 
 def loan_stream_fan_in(spark: SparkSession, root: str) -> DataFrame:
     """The loan book after the seed and both streamed writers committed the whole feed."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"))
+    book = run_fan_in(spark, root, table_path(root, "loan_feed"), EVERY_5_SECONDS)
     return spark.table(book.view)
 
 
@@ -69,7 +70,7 @@ FROM loan_feed WHERE writer IN ('A', 'B')
 
 def loan_live_stream_a(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the live loan book written by stream A."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"))
+    book = run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
     return spark.table(book.view).where("type = 'stream A'")
 
 
@@ -81,7 +82,7 @@ FROM loan_feed WHERE writer = 'A'
 
 def loan_running_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows per origin tag, counted by a checkpointed stream over the loan book."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"))
+    book = run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
     out = os.path.join(book.storage, "type_counts")
     q = running_count_by_type(spark, book, out, os.path.join(book.checkpoints, "type_counts"), AVAILABLE_NOW)
     q.awaitTermination()
@@ -97,7 +98,7 @@ SELECT 'stream ' || writer AS type, count(*) AS count FROM loan_feed WHERE write
 
 def loan_amounts_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Per state and origin over the live loan book: rows, funded and paid totals."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"))
+    book = run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
     return L.amounts_by_state(spark.table(book.view))
 
 
