@@ -8,10 +8,13 @@ however often it is recomputed. Rows are numbered inside their range by a
 window partitioned on the range, the per-range row counts (one row per range)
 are prefix-summed, and those offsets are broadcast back.
 
-A key value that covers several quantile steps (a hot key) is spread over as
-many sub-ranges by a hash of the whole row. Rows tied on the key are
-interchangeable, so the block they occupy is the same whichever sub-range
-numbers them first.
+A key value that covers several quantile steps (a hot key) gets special care:
+its exact copies are first collapsed into one weighted record (map-side, so a
+huge group of copies never meets in one task), its distinct rows are spread
+over as many sub-ranges as it covers by a hash of the row, and weighted
+records are expanded back into rows in chunks spread across tasks. Rows tied
+on the key are interchangeable, so the block they occupy is the same
+whichever order they are numbered in.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+EXPAND_CHUNK = 1_000_000  # rows generated per task when a collapsed group is expanded
+
 
 def row_ordinal(
     df: DataFrame,
@@ -29,32 +34,44 @@ def row_ordinal(
     name: str = "ordinal",
     partitions: int | None = None,
     relative_error: float = 0.001,
+    expand_chunk: int = EXPAND_CHUNK,
 ) -> DataFrame:
     """Add ``name``: the row's position 0..n-1 in ascending ``order_col`` order (nulls last).
 
-    ``order_col`` must be numeric. Rows that tie on it must be interchangeable,
-    since their mutual order is not defined. The result does not depend on the
-    input's partitioning. The offsets table has one row per range, so its
-    broadcast is bounded by ``partitions``, not by the data.
+    ``order_col`` must be numeric and the columns groupable (no maps). Rows
+    that tie on it must be interchangeable, since their mutual order is not
+    defined. The result does not depend on the input's partitioning. The
+    offsets table has one row per range, so its broadcast is bounded by
+    ``partitions``, not by the data.
     """
     spark = df.sparkSession
+    columns = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
     raw = df.approxQuantile(order_col, probs, relative_error) if probs else []
     cuts = sorted(set(raw))
     splits = [float("-inf"), *cuts, float("inf")]
+    # A cut repeated m times marks a key holding about m / n of the rows.
+    hot = {v: m for v, m in Counter(raw).items() if m > 1}
+
     keyed = df.withColumn("__key", F.col(order_col).cast("double"))
+    if hot:
+        is_hot = F.coalesce(F.col("__key").isin(list(hot)), F.lit(False))
+        cold = keyed.filter(~is_hot).withColumn("__copies", F.lit(1).cast("long"))
+        collapsed = keyed.filter(is_hot).groupBy(*columns, "__key").agg(F.count(F.lit(1)).alias("__copies"))
+        weighted = cold.unionByName(collapsed)
+    else:
+        weighted = keyed.withColumn("__copies", F.lit(1).cast("long"))
+
     if cuts:
         bucketed = Bucketizer(
             splits=splits, inputCol="__key", outputCol="__bucket", handleInvalid="keep"
-        ).transform(keyed)
+        ).transform(weighted)
     else:
-        bucketed = keyed.withColumn("__bucket", F.when(F.col("__key").isNotNull(), F.lit(0.0)))
+        bucketed = weighted.withColumn("__bucket", F.when(F.col("__key").isNotNull(), F.lit(0.0)))
     # Null keys land in the last bucket.
     bucket = F.coalesce(F.col("__bucket").cast("int"), F.lit(len(splits) - 1))
 
-    # A cut repeated m times marks a key holding about m / n of the rows: give it m sub-ranges.
-    hot = {v: m for v, m in Counter(raw).items() if m > 1}
     width = max(hot.values(), default=0) + 1
     if hot:
         # Bucket j + 1 starts at cuts[j]; its hot value sorts before every other key in it.
@@ -62,7 +79,7 @@ def row_ordinal(
         spread = F.create_map(*[x for b, (_, m) in by_bucket.items() for x in (F.lit(b), F.lit(m))])
         start = F.create_map(*[x for b, (v, _) in by_bucket.items() for x in (F.lit(b), F.lit(v))])
         m_b = F.element_at(spread, bucket)
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        row_hash = F.xxhash64(*[F.col(c) for c in columns])
         sub = (
             F.when(m_b.isNull(), F.lit(0))
             .when(F.col("__key") == F.element_at(start, bucket), F.pmod(row_hash, m_b).cast("int"))
@@ -74,7 +91,7 @@ def row_ordinal(
         "__key", "__bucket"
     )
 
-    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    sizes = ranged.groupBy("__range").agg(F.sum("__copies").alias("__size"))
     offsets = sizes.select(
         "__range",
         F.coalesce(
@@ -82,13 +99,39 @@ def row_ordinal(
             F.lit(0),
         ).alias("__offset"),
     )
-    local = F.row_number().over(
-        Window.partitionBy("__range").orderBy(F.col(order_col).asc_nulls_last())
-    ) - F.lit(1)
-    return (
+    before = F.sum("__copies").over(
+        Window.partitionBy("__range")
+        .orderBy(F.col(order_col).asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    numbered = (
         ranged.repartitionByRange(n, "__range")
-        .withColumn("__local", local)
+        .withColumn("__local", F.coalesce(before, F.lit(0)))
         .join(F.broadcast(offsets), "__range")
-        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
-        .drop("__range", "__local", "__offset")
+        .withColumn("__first", F.col("__offset") + F.col("__local"))
+    )
+    single = numbered.filter(F.col("__copies") == 1).select(
+        *columns, F.col("__first").cast("bigint").alias(name)
+    )
+    if not hot:
+        return single
+    # Expand each collapsed group: first into chunks (spread over tasks), then into rows.
+    chunks = (
+        numbered.filter(F.col("__copies") > 1)
+        .withColumn(
+            "__chunk",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / expand_chunk).cast("long"))),
+        )
+        .repartition(n, "__range", "__chunk")
+    )
+    rows = chunks.withColumn(
+        "__i",
+        F.explode(
+            F.sequence(
+                F.col("__chunk") * expand_chunk,
+                F.least(F.col("__copies"), (F.col("__chunk") + 1) * expand_chunk) - 1,
+            )
+        ),
     )
+    multi = rows.select(*columns, (F.col("__first") + F.col("__i")).cast("bigint").alias(name))
+    return single.unionByName(multi)

@@ -124,3 +124,15 @@ def test_row_ordinal_spreads_a_hot_key(spark):
     # The hot key's rows are numbered in more than one task.
     tasks = out.filter("k = 1500").select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
+
+
+def test_row_ordinal_with_a_third_of_rows_exact_copies(spark):
+    # One row repeated as a third of the table: collapsed map-side, then expanded in chunks.
+    rows = [(i, f"r{i}") for i in range(2000)] + [(777, "r777")] * 1000
+    df = spark.createDataFrame(rows, "k bigint, v string").repartition(6)
+    out = row_ordinal(df, "k", partitions=8, expand_chunk=64)
+    got = sorted((r.ordinal, r.k, r.v) for r in out.collect())
+    assert [o for o, _, _ in got] == list(range(3000))
+    assert [(k, v) for _, k, v in got] == sorted(rows)
+    tasks = out.filter("k = 777").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1

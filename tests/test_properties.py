@@ -34,6 +34,15 @@ def test_row_ordinal_with_hot_keys(spark, values, parts, ranges):
     assert [k for _, k in got] == sorted(values, key=lambda v: (v is None, v if v is not None else 0))
 
 
+@SETTINGS
+@given(values=hot_keys, parts=st.integers(1, 6), ranges=st.integers(2, 8), chunk=st.integers(1, 7))
+def test_row_ordinal_with_copies(spark, values, parts, ranges, chunk):
+    df = spark.createDataFrame([(v,) for v in values], "k bigint").repartition(parts)
+    got = sorted((r.ordinal, r.k) for r in row_ordinal(df, "k", partitions=ranges, expand_chunk=chunk).collect())
+    assert [o for o, _ in got] == list(range(len(values)))
+    assert [k for _, k in got] == sorted(values, key=lambda v: (v is None, v if v is not None else 0))
+
+
 @SETTINGS
 @given(values=keys, k=st.integers(1, 8), parts=st.integers(1, 4))
 def test_top_k_and_extremes(spark, values, k, parts):
