@@ -10,7 +10,7 @@ from quarry.jobs.common import load
 from quarry.jobs.rides import rides_table
 from quarry.plans import app_usage as A
 from quarry.plans.rides import volume
-from quarry.session import run_folder
+from quarry.session import output_folder
 from quarry.sinks import append_parquet, share_view
 
 _LABEL = "strftime(timezone('UTC', open_time), '{fmt}')"
@@ -94,8 +94,8 @@ def top_app_user(spark: SparkSession, opens: DataFrame, results: str, year: int
 
 
 def top_app_user_2018(spark: SparkSession, root: str) -> DataFrame:
-    """The 2018 top app user, appended to a results folder in a new run folder."""
-    results = os.path.join(run_folder(spark, "top_app_user"), "winners")
+    """The 2018 top app user, appended to the job's results folder (a rerun appends it again)."""
+    results = os.path.join(output_folder(spark, "top_app_user"), "winners")
     return top_app_user(spark, app_opens(spark, root), results, 2018)
 
 

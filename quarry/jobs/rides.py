@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import load, sql_round
 from quarry.plans import rides as R
-from quarry.session import run_folder
+from quarry.session import output_folder, run_folder
 from quarry.sinks import ensure_database, overwrite_parquet, publish_reports, save_table, save_table_path
 from quarry.sources import read_table_path
 
@@ -261,8 +261,8 @@ def publish_ride_reports(spark: SparkSession, rides: DataFrame, out_root: str) -
 
 
 def ride_report_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The whole ride reporting job, written to a new run folder."""
-    return publish_ride_reports(spark, rides_table(spark, root), run_folder(spark, "ride_reports"))
+    """The whole ride reporting job; each run replaces the reports in the job's output folder."""
+    return publish_ride_reports(spark, rides_table(spark, root), output_folder(spark, "ride_reports"))
 
 
 def publish_block_and_extremes(spark: SparkSession, rides: DataFrame, out_root: str) -> DataFrame:
@@ -275,8 +275,8 @@ def publish_block_and_extremes(spark: SparkSession, rides: DataFrame, out_root:
 
 
 def ride_block_and_extremes_publish(spark: SparkSession, root: str) -> DataFrame:
-    """The second ride job, written to a new run folder."""
-    return publish_block_and_extremes(spark, rides_table(spark, root), run_folder(spark, "ride_blocks"))
+    """The second ride job; each run replaces the reports in the job's output folder."""
+    return publish_block_and_extremes(spark, rides_table(spark, root), output_folder(spark, "ride_blocks"))
 
 
 def load_validated(

@@ -41,6 +41,11 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """The fixed output folder of ``job`` under the shared root; each run replaces or adds to it."""
+    return os.path.join(shared_root(spark), "quarry", "outputs", job)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root (never reused)."""
     return os.path.join(shared_root(spark), "quarry", job, uuid.uuid4().hex)
