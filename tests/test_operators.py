@@ -14,6 +14,7 @@ from quarry.operators import (
     first_n_per_group,
     latest_per_key,
     row_ordinal,
+    sort_rows,
     top_k,
     union_all,
 )
@@ -101,6 +102,11 @@ def test_attach_scalar_reads_a_subquery(spark):
     assert [tuple(r) for r in attach_scalar(df, empty, F.sum("n").alias("t")).select("t").collect()] == [(None,), (None,)]
 
 
+def test_sort_rows_defaults_to_ascending_nulls_last(spark):
+    df = spark.createDataFrame([(None, 1), (2, 2), (1, 3), (2, 1)], "a int, b int")
+    assert [tuple(r) for r in sort_rows(df, ["a", desc("b")]).collect()] == [(1, 3), (2, 2), (2, 1), (None, 1)]
+
+
 def test_union_all_keeps_duplicates(spark):
     a = spark.createDataFrame([(1,)], "x int")
     assert union_all(a, a, a).count() == 3
