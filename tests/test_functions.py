@@ -152,3 +152,17 @@ def test_command_line_runs_a_job(spark, sf0001, tmp):
     out = os.path.join(tmp, "out")
     main(["rides.user_ride_counts_2018", sf0001, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_epoch_helpers(spark):
+    from quarry.functions import epoch_seconds, from_epoch, whole_seconds
+
+    df = spark.createDataFrame([("2018-01-01 00:01:30.250", 1514764890.75)], "s string, e double")
+    r = df.select(
+        epoch_seconds("s", "yyyy-MM-dd HH:mm:ss.SSS").alias("parsed"),
+        from_epoch("e").alias("ts"),
+        whole_seconds(from_epoch("e")).alias("whole"),
+    ).first()
+    assert r.parsed == 1514764890
+    assert r.ts.replace(tzinfo=None) == dt.datetime(2018, 1, 1, 0, 1, 30, 750_000)
+    assert r.whole.replace(tzinfo=None) == dt.datetime(2018, 1, 1, 0, 1, 30)
