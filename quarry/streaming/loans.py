@@ -48,7 +48,7 @@ class LoanBook:
 
 
 def write_seed(spark: SparkSession, book: LoanBook, loans: DataFrame, load_time: dt.datetime | None = None) -> None:
-    """Replace the seed table with the tagged seed rows and publish the loan-book view."""
+    """Replace the seed table with the tagged seed rows (origin tag and one load instant)."""
     ensure_database(spark, book.database)
     (
         tag_seed(loans, load_time)
@@ -85,7 +85,11 @@ def start_writers(
 
 
 def publish_view(spark: SparkSession, book: LoanBook) -> DataFrame:
-    """The loan-book view: seed plus every writer's rows, as committed so far."""
+    """The loan-book view: seed plus every writer's rows, as committed so far.
+
+    Publish it once the writers have started (their tables exist from their
+    first start); reads through it always see the latest commits.
+    """
     union = " UNION ALL ".join(f"SELECT * FROM {t}" for t in book.members)
     spark.sql(f"CREATE OR REPLACE VIEW {book.view} AS {union}")
     return spark.table(book.view)
