@@ -3,6 +3,7 @@
 from quarry.streaming.core import (
     AVAILABLE_NOW,
     EVERY_5_SECONDS,
+    align_to,
     drain,
     prefer_rocksdb_state,
     read_stream_files,
@@ -16,6 +17,7 @@ from quarry.streaming.core import (
 __all__ = [
     "AVAILABLE_NOW",
     "EVERY_5_SECONDS",
+    "align_to",
     "drain",
     "prefer_rocksdb_state",
     "read_stream_files",

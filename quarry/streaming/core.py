@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,19 @@ def read_stream_files(
     return reader.load(stream_path(path))
 
 
+def align_to(df: DataFrame, schema: StructType) -> DataFrame:
+    """Narrow ``df`` to a target's columns, in the target's order and types.
+
+    Streams appending to an existing table must match it column for column;
+    this keeps the target's names and casts each value to the target's type
+    (a column the target lacks is dropped, one ``df`` lacks is an error).
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the target: {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_stream_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table's existing rows, then its new ones."""
     return spark.readStream.table(name)

@@ -15,9 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.loans import FEED_SCHEMA, tag_feed, tag_seed
+from quarry.plans.loans import BOOK_SCHEMA, FEED_SCHEMA, tag_feed, tag_seed
 from quarry.sinks import drop_tables, ensure_database
-from quarry.streaming.core import EVERY_5_SECONDS, read_stream_files, read_stream_table, running_count, stream_to_table
+from quarry.streaming.core import (
+    EVERY_5_SECONDS,
+    align_to,
+    read_stream_files,
+    read_stream_table,
+    running_count,
+    stream_to_table,
+)
 
 WRITERS = ("A", "B")
 
@@ -74,7 +81,7 @@ def start_writers(
         feed = read_stream_files(spark, path, FEED_SCHEMA)
         queries.append(
             stream_to_table(
-                tag_feed(feed, w),
+                align_to(tag_feed(feed, w), BOOK_SCHEMA),
                 book.writer_table(w),
                 checkpoint=os.path.join(book.checkpoints, f"writer_{w}"),
                 path=os.path.join(book.storage, f"stream_{w}"),
