@@ -109,12 +109,17 @@ def reset_catalog(spark: SparkSession, book: LoanBook) -> None:
     drop_tables(spark, book.members)
 
 
-def running_count_by_type(
-    spark: SparkSession, book: LoanBook, out_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Continuously updated rows per origin tag over every member table read as a stream."""
+def read_book_stream(spark: SparkSession, book: LoanBook) -> DataFrame:
+    """The loan book as a stream: every member table's existing rows, then its new ones."""
     streams = [read_stream_table(spark, t) for t in book.members]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    return running_count(union, ["type"], out_path, checkpoint, trigger=trigger)
+    return union
+
+
+def running_count_by_type(
+    spark: SparkSession, book: LoanBook, out_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Continuously updated rows per origin tag over the loan book read as a stream."""
+    return running_count(read_book_stream(spark, book), ["type"], out_path, checkpoint, trigger=trigger)
