@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.jobs.common import load
+from quarry.jobs.common import load, sql_round
 from quarry.plans import loans as L
 from quarry.session import run_folder, unique_name
 from quarry.sinks import create_table_as, ensure_database, save_table
@@ -155,3 +155,16 @@ def loan_ctas_copy(spark: SparkSession, root: str) -> DataFrame:
 
 
 LOAN_CTAS_COPY_SQL = "SELECT * FROM loans"
+
+
+def loan_feed_daily_by_writer(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day and writer over the loan feed: rows, distinct loans, funded and paid totals."""
+    return L.feed_daily_by_writer(load(spark, root, "loan_feed", L.FEED_SCHEMA))
+
+
+LOAN_FEED_DAILY_BY_WRITER_SQL = f"""
+SELECT strftime(timezone('UTC', event_time), '%Y-%m-%d') AS day, 'stream ' || writer AS type,
+       count(*) AS rows, count(DISTINCT loan_id) AS loans, CAST(sum(funded_amnt) AS BIGINT) AS funded,
+       {sql_round("sum(paid_amnt)", 2)} AS paid
+FROM loan_feed GROUP BY 1, 2 ORDER BY day DESC NULLS LAST, type
+"""

@@ -95,3 +95,23 @@ def seed_versions(loans: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("last_event_time"),
         F.lit(SEED_TAG).alias("source"),
     )
+
+
+def feed_daily_by_writer(feed: DataFrame) -> DataFrame:
+    """Per UTC event day and writer: rows, distinct loans, funded and paid totals, newest day first.
+
+    The paid total is rounded to cents, so it does not depend on the order the amounts are added in.
+    """
+    return (
+        feed.groupBy(
+            F.date_format("event_time", "yyyy-MM-dd").alias("day"),
+            F.concat(F.lit("stream "), F.col("writer")).alias("type"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("loan_id").alias("loans"),
+            F.sum("funded_amnt").cast("bigint").alias("funded"),
+            F.round(F.sum("paid_amnt"), 2).alias("paid"),
+        )
+        .orderBy(F.col("day").desc_nulls_last(), F.col("type").asc_nulls_last())
+    )
