@@ -156,3 +156,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, bloc
     for items in item_blocks(benchmark, block):
         docs.select("doc_id", F.inline(item_matches("text", items, edits))).write.mode("append").parquet(at)
     return docs.sparkSession.read.parquet(at)
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, block: int = BLOCK) -> DataFrame:
+    """``docs`` without the documents in which :func:`find_leaks` finds a test item."""
+    for items in item_blocks(benchmark, block):
+        docs = docs.where(F.size(item_matches("text", items, edits)) == 0)
+    return docs

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, license_scan, mixing, quality, sharding, tokens, toxicity, url_rules, vector_search
+from quarry.llm import decontaminate, license_scan, mixing, quality, sharding, shingle_join, tokens, toxicity, url_rules, vector_search
 from quarry.session import run_folder
 
 
@@ -20,13 +20,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality score of every document, learnt from the labels of documents that are not held out."""
-    stats_at = run_folder(spark, "document_quality")
-    table(spark, root, "documents").select("doc_id", quality.statistics("text").alias("stats")).write.parquet(stats_at)
+def learn_quality(spark: SparkSession, docs: DataFrame, root: str) -> tuple[DataFrame, quality.QualityModel | None]:
+    """The statistics of ``docs`` and a quality model learnt from those labelled in ``root`` and not held out."""
+    stats_at = run_folder(spark, "document_statistics")
+    docs.select("doc_id", quality.statistics("text").alias("stats")).write.parquet(stats_at)
     stats = spark.read.parquet(stats_at)
     labels = table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality(stats.where(~held_out(F.col("doc_id"))).join(labels, "doc_id").select("stats", "label"))
+    return stats, quality.fit_quality(stats.where(~held_out(F.col("doc_id"))).join(labels, "doc_id").select("stats", "label"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of documents that are not held out."""
+    stats, model = learn_quality(spark, table(spark, root, "documents"), root)
     scored = stats.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(F.col("stats"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -104,3 +109,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every license notice in a document, with its place and how much of the notice is there."""
     return table(spark, root, "documents").select("doc_id", F.inline(license_scan.licenses("text")))
+
+
+def document_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their 4-word shingles."""
+    return shingle_join.similar_documents(table(spark, root, "documents"), width=4, percent=85)

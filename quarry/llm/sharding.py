@@ -34,7 +34,7 @@ def rendezvous_shard(key: Column | str, weights: int | Sequence[float]) -> Colum
     return F.array_max(F.transform(shards, score))["shard"]
 
 
-def number_in_shards(rows: DataFrame, shard: str, order: Sequence[str], name: str = "slot", runs: int = RUN) -> DataFrame:
+def number_in_shards(rows: DataFrame, shard: str, order: Sequence[Column | str], name: str = "slot", runs: int = RUN) -> DataFrame:
     """Add ``name``: positions 0, 1, ... within each shard, without gaps.
 
     The rows of a shard are numbered in ``runs`` runs dealt by a hash of the
