@@ -3,7 +3,7 @@
 Documents with the same set of word shingles are one node. Nodes that are
 similar enough share at least one of their rarest shingles (as many as may
 differ, and one more), so only those are put into inverted lists. The nodes of
-a list join the block of the smallest node in it. Inside a block, every similar
+a list whose sizes are close enough join the block of the smallest of them. Inside a block, every similar
 pair is found by T-occurrence search: each node's short inverted lists are
 merged and its long ones are only probed for the nodes that the merge has left
 (DivideSkip). Nodes that are linked already are not compared again.
@@ -31,6 +31,8 @@ from quarry.session import run_folder
 
 RARITY_BUCKETS = 1 << 18  # counters that tell frequent shingles from rare ones
 PART = 100_000  # shingles that a part of a block holds
+BINS = 256  # numbers in the sketch of a set
+SKETCHED = 2000  # nodes of the largest block that sketches are compared in
 _U = np.uint64
 
 
@@ -41,13 +43,20 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(mix(np.sum(mix(shingles ^ _U(0x9E3779B97F4A7C15)), keepdims=True) + _U(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Shingles per bin. Two sets share at most the sum of the smaller counts."""
+    counts = np.bincount((shingles >> _U(56)).astype(np.int64), minlength=BINS)
+    return (counts if counts.max() < 1 << 16 else np.full(BINS, (1 << 16) - 1)).astype(np.uint16)
+
+
 def shingle_node(text: Column | str, width: int) -> Column:
-    """``node`` (the same number for the same set of shingles; null for none) and ``n_shingles`` of a text."""
+    """``node`` (the same number for the same set of shingles; null for none), ``n_shingles`` and ``sketch`` of a text."""
 
-    @F.arrow_udf("struct<node: bigint, n_shingles: bigint>")
+    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, sketch: binary>")
     def of_batch(texts: pa.Array) -> pa.Array:
-        rows = [(_node(s), len(s)) for s in shingle_sets(texts, width)]
-        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], ["node", "n_shingles"])
+        rows = [(_node(s), len(s), _sketch(s).tobytes()) for s in shingle_sets(texts, width)]
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+        return pa.StructArray.from_arrays(columns, ["node", "n_shingles", "sketch"])
 
     return of_batch(text)
 
@@ -148,6 +157,40 @@ def link_sets(sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int
     return links, group
 
 
+def _promising(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of rows in order of block, those whose sketch allows a similar set in the same block."""
+
+    def keep(rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+        size = np.array([r[2] for r in rows])
+        sketch = np.frombuffer(b"".join(r[3] for r in rows), np.uint16).reshape(-1, BINS)
+        kept = np.zeros(len(rows), bool)
+        for i in range(len(rows) - 1):
+            most = np.minimum(sketch[i], sketch[i + 1 :]).sum(1, dtype=np.int64)
+            close = (100 + percent) * most >= percent * (size[i] + size[i + 1 :])
+            kept[i] |= close.any()
+            kept[i + 1 :] |= close
+        return [r[:3] for r, k in zip(rows, kept) if k]
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: list[tuple[int, int, int, bytes]] = []
+        for batch in batches:
+            kept = []
+            for row in zip(*(batch[c].to_pylist() for c in ("block", "node", "size", "sketch"))):
+                if block and row[0] != block[0][0]:
+                    kept += keep(block)
+                    block = []
+                block.append(row)
+            yield _members(kept)
+        yield _members(keep(block) if block else [])
+
+    return of
+
+
+def _members(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    block, node, size = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(node, pa.int64()), pa.array(size, pa.int32())], ["block", "node", "size"])
+
+
 def _search_blocks(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows come in order of block, part and pool. Links have ``linked`` true; false marks nodes not linked to their block's."""
 
@@ -188,24 +231,34 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def similar_links(docs: DataFrame, width: int, percent: int, part: int = PART) -> DataFrame:
-    """Links ``a``, ``b`` between nodes that join all similar ones (not every pair of a group)."""
+def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, part: int = PART) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar nodes (not every pair of a group); ``nodes`` has their sketches."""
     spark, at, texts = docs.sparkSession, run_folder(docs.sparkSession, "shingle_links"), docs.select("text")
     counted = texts.mapInArrow(_rarity(width), "bucket int, count bigint").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
     rarity[np.asarray(counted["bucket"])] = np.asarray(counted["count"])
     shared = spark.sparkContext.broadcast(rarity)
     postings = texts.mapInArrow(_postings(width, percent, shared), "shingle bigint, node bigint, size int")
-    same = Window.partitionBy("shingle")
+    # sets of very different size cannot be similar: each list is cut where sizes jump
+    by_size = Window.partitionBy("shingle").orderBy("size", "node")
+    jump = F.when(F.lag("size").over(by_size) * 100 < F.col("size") * percent, 1).otherwise(0)
+    same = Window.partitionBy("shingle", "run")
     members = _write(
         spark,
-        postings.select("node", "size", F.min("node").over(same).alias("block"), F.max("node").over(same).alias("_last"))
+        postings.withColumn("jump", jump).withColumn("run", F.sum("jump").over(by_size))
+        .select("node", "size", F.min("node").over(same).alias("block"), F.max("node").over(same).alias("_last"))
         .where("block <> _last").select("block", "node", "size").distinct(),
-        f"{at}/members",
+        f"{at}/listed",
     )
-    known = texts.mapInArrow(_texts(width), "node bigint, text string").dropDuplicates(["node"])
-    known = _write(spark, known.join(members.select("node").distinct(), "node", "left_semi"), f"{at}/texts")
-
+    # most neighbours in a list share a passage only: sketches rule them out before any text is moved
+    large = members.groupBy("block").count().where(F.col("count") > SKETCHED).select("block")
+    sketched = members.join(large, "block", "left_anti").join(nodes.select("node", "sketch").dropDuplicates(["node"]), "node")
+    promising = sketched.repartition("block").sortWithinPartitions("block").mapInArrow(_promising(percent), "block bigint, node bigint, size int")
+    members = _write(spark, promising.union(members.join(large, "block", "left_semi").select("block", "node", "size")), f"{at}/members")
+    known = texts.mapInArrow(_texts(width), "node bigint, text string").join(members.select("node").distinct(), "node", "left_semi")
+    known = _write(spark, known.dropDuplicates(["node"]), f"{at}/texts")
+
+    members = members.join(members.groupBy("block").agg(F.min("node").alias("head")), "block").select(F.col("head").alias("block"), "node", "size").distinct()
     parts = members.groupBy("block").agg(F.ceil(F.sum("size") / part).cast("int").alias("parts")).where("parts > 1")
     placed = (
         members.join(parts, "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -236,7 +289,7 @@ def similar_nodes(docs: DataFrame, width: int, percent: int, part: int) -> tuple
     """Each row's ``doc_id``, ``node``, ``n_shingles``; and ``node``, ``root``, ``least`` (id) of nodes with links or copies."""
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "similar_documents")
     nodes = _write(spark, docs.select("doc_id", shingle_node("text", width).alias("of")).select("doc_id", "of.*"), f"{at}/nodes")
-    roots = components(similar_links(docs, width, percent, part))
+    roots = components(similar_links(docs, nodes, width, percent, part))
     least = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     grouped = least.join(roots, "node", "left").where("rows > 1 OR root IS NOT NULL")
     return nodes, _write(spark, grouped.select("node", F.coalesce("root", "node").alias("root"), "least"), f"{at}/groups")
