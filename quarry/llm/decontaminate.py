@@ -26,6 +26,7 @@ from quarry.session import run_folder
 
 EDITS = 0.08  # characters of an item that may differ, as a share
 SHORTEST = 30  # characters; shorter items turn up by chance
+GRAM = 5  # an edit changes at most so many runs of so many characters
 BLOCK = 500_000  # characters of items that are searched for in one pass
 _HIT = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("distance", pa.int32())]))
 
@@ -72,6 +73,7 @@ class Items:
 
     def __init__(self, items: Sequence[tuple[str, list[int | None]]], edits: float) -> None:
         self.items = [(text, ids, int(edits * len(text))) for text, ids in items]
+        self.grams = [{text[i : i + GRAM] for i in range(len(text) - GRAM + 1)} for text, _ in items]
         self.search = ahocorasick.Automaton()
         pieces = defaultdict(list)
         for n, (text, _, limit) in enumerate(self.items):
@@ -94,7 +96,10 @@ class Items:
             while found:
                 last = next((i for i in range(1, len(found)) if found[i] - found[i - 1] > limit + 1), len(found))
                 low = max(0, found[0] - limit)
-                if match := find_match(pattern, text[low : found[last - 1] + len(pattern) + limit], limit):
+                part = text[low : found[last - 1] + len(pattern) + limit]
+                kept = sum(part[i : i + GRAM] in self.grams[n] for i in range(len(part) - GRAM + 1))
+                enough = kept >= len(pattern) - GRAM + 1 - limit * GRAM  # what that many edits leave of the item
+                if enough and (match := find_match(pattern, part, limit)):
                     yield n, Match(match.start + low, match.end + low, match.distance)
                 found = found[last:]
 

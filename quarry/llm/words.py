@@ -146,11 +146,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 _PLAIN = re.compile(r"[^\W_]+")
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case; the few letters whose lower case is longer stay, so that places do not move."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def plain_words(text: str) -> list[str]:
     """Runs of letters and digits, in lower case: text without punctuation and layout."""
-    return [w.lower() for w in _PLAIN.findall(text)]
+    return _PLAIN.findall(_lower(text))
 
 
 def plain_spans(text: str) -> list[tuple[int, int]]:
     """Where the words of :func:`plain_words` stand in ``text``."""
-    return [m.span() for m in _PLAIN.finditer(text)]
+    return [m.span() for m in _PLAIN.finditer(_lower(text))]
