@@ -10,12 +10,19 @@ from quarry.jobs.common import load
 from quarry.jobs.rides import rides_table
 from quarry.plans import app_usage as A
 from quarry.plans.rides import volume
-from quarry.session import output_folder
+from quarry.session import output_folder, pin_utc
 from quarry.sinks import append_parquet, share_view
+from quarry.sources import read_csv_typed
 
 _LABEL = "strftime(timezone('UTC', open_time), '{fmt}')"
 
 
+def load_app_open_text(spark: SparkSession, path: str) -> DataFrame:
+    """The app's export of its openings: comma-separated text with a header."""
+    pin_utc(spark)
+    return read_csv_typed(spark, path, A.APP_OPENS_SCHEMA, ",")
+
+
 def app_opens(spark: SparkSession, root: str) -> DataFrame:
     """The app-open log."""
     return load(spark, root, "app_opens")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.jobs.common import load, sql_round
 from quarry.plans import credit as C
-from quarry.sources import read_csv_typed
+from quarry.sources import empty_as_null, read_csv_typed
 
 _COLS12 = (
     "ID, NIVEL_EDUCATIVO, SEXO, CATEGORIA_EMPLEO, EXPERIENCIA_LABORAL, ESTADO_CIVIL, EDAD, "
@@ -21,6 +22,13 @@ def load_portfolio(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return C.analytic_columns(read_csv_typed(spark, path, C.PORTFOLIO_SCHEMA, sep))
 
 
+def load_portfolio_second_id(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The portfolio file in its other layout: the second column is the client's id, and experience is text."""
+    fields = [StructField(f.name, StringType()) if f.name == "EXPERIENCIA_LABORAL" else f for f in C.PORTFOLIO_SCHEMA]
+    rows = read_csv_typed(spark, path, StructType(fields), sep)
+    return empty_as_null(rows.drop("ID").withColumnRenamed("ID_1", "ID"))
+
+
 def portfolio(spark: SparkSession, root: str) -> DataFrame:
     """The 12 analytic portfolio columns from the stored table."""
     return C.analytic_columns(load(spark, root, "credit_portfolio", C.PORTFOLIO_SCHEMA))

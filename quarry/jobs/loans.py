@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import load, sql_round
 from quarry.plans import loans as L
-from quarry.session import run_folder, unique_name
-from quarry.sinks import create_table_as, ensure_database, save_table
+from quarry.session import input_folder, run_folder, unique_name
+from quarry.sinks import create_table_as, ensure_database, is_stored_in, save_table
 from quarry.sources import table_path
 from quarry.streaming import AVAILABLE_NOW, EVERY_5_SECONDS, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed
@@ -39,21 +39,32 @@ def loan_seed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fan_in(spark: SparkSession, root: str, feed_path: str, trigger: dict | None = None) -> LoanBook:
-    """Seed plus both writers over ``feed_path`` in a new run folder.
+    """Seed plus both writers over ``feed_path``; a later start resumes them and adds only what is new.
 
     Writers append a micro-batch every 5 seconds by default; once everything
-    that has arrived is committed they are stopped. Reports over the book pass
-    ``AVAILABLE_NOW``, which commits the same rows without waiting for a tick.
+    that has arrived is committed they are stopped. ``AVAILABLE_NOW`` commits
+    the same rows without waiting for a tick. The book of another ``root``
+    leaves the catalog, but its files stay.
     """
-    run = run_folder(spark, "loan_book")
-    book = LoanBook(DATABASE, os.path.join(run, "tables"), os.path.join(run, "checkpoints"))
-    reset_catalog(spark, book)
-    write_seed(spark, book, load(spark, root, "loans"))
+    at = input_folder(spark, "loan_book", root)
+    book = LoanBook(DATABASE, os.path.join(at, "tables"), os.path.join(at, "checkpoints"))
+    if not all(is_stored_in(spark, t, book.storage) for t in book.members):
+        reset_catalog(spark, book)
+        write_seed(spark, book, load(spark, root, "loans"))
     drain(start_writers(spark, book, feed_path, trigger or EVERY_5_SECONDS))
     publish_view(spark, book)
     return book
 
 
+def open_book(spark: SparkSession, root: str) -> LoanBook:
+    """The live loan book of ``root`` as it stands; it is started if there is none yet."""
+    at = input_folder(spark, "loan_book", root)
+    book = LoanBook(DATABASE, os.path.join(at, "tables"), os.path.join(at, "checkpoints"))
+    if spark.catalog.tableExists(book.view) and all(is_stored_in(spark, t, book.storage) for t in book.members):
+        return book
+    return run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
+
+
 def loan_stream_fan_in(spark: SparkSession, root: str) -> DataFrame:
     """The loan book after the seed and both streamed writers committed the whole feed."""
     book = run_fan_in(spark, root, table_path(root, "loan_feed"), EVERY_5_SECONDS)
@@ -70,7 +81,7 @@ FROM loan_feed WHERE writer IN ('A', 'B')
 
 def loan_live_stream_a(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the live loan book written by stream A."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
+    book = open_book(spark, root)
     return spark.table(book.view).where("type = 'stream A'")
 
 
@@ -82,7 +93,7 @@ FROM loan_feed WHERE writer = 'A'
 
 def loan_running_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows per origin tag, counted by a checkpointed stream over the loan book."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
+    book = open_book(spark, root)
     out = os.path.join(book.storage, "type_counts")
     q = running_count_by_type(spark, book, out, os.path.join(book.checkpoints, "type_counts"), AVAILABLE_NOW)
     q.awaitTermination()
@@ -98,7 +109,7 @@ SELECT 'stream ' || writer AS type, count(*) AS count FROM loan_feed WHERE write
 
 def loan_amounts_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Per state and origin over the live loan book: rows, funded and paid totals."""
-    book = run_fan_in(spark, root, table_path(root, "loan_feed"), AVAILABLE_NOW)
+    book = open_book(spark, root)
     return L.amounts_by_state(spark.table(book.view))
 
 
@@ -146,10 +157,13 @@ def copy_by_sql(spark: SparkSession, name: str, source_path: str, location: str
     return create_table_as(spark, name, f"SELECT * FROM parquet.`{source_path}`", location=location)
 
 
-def loan_ctas_copy(spark: SparkSession, root: str) -> DataFrame:
-    """A new catalog table holding the loan seed files' rows, created by one SQL statement."""
+def loan_ctas_copy(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """A new catalog table holding the loan seed files' rows, created by one SQL statement.
+
+    It fails if ``table`` exists; without a name, an unused one is taken.
+    """
     ensure_database(spark, DATABASE)
-    name = f"{DATABASE}.{unique_name('loans_copy')}"
+    name = f"{DATABASE}.{table or unique_name('loans_copy')}"
     location = os.path.join(run_folder(spark, "loan_copy"), "table")
     return copy_by_sql(spark, name, table_path(root, "loans"), location)
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import load, sql_round
 from quarry.plans import rides as R
-from quarry.session import output_folder, run_folder
+from quarry.session import output_folder, pin_utc, run_folder
 from quarry.sinks import ensure_database, overwrite_parquet, publish_reports, save_table, save_table_path
-from quarry.sources import read_table_path
+from quarry.sources import empty_as_null, read_csv_typed, read_table_path
 
 # Shared SQL fragments: whole-second epoch, parsed decimal-comma price, the two duration measures.
 _SEC = "(epoch_us({c}) // 1000000)"
@@ -24,6 +24,12 @@ _ELAPSED = "CAST(trunc((epoch_us(finish_time) - epoch_us(start_time)) / 60000000
 _UTC = "timezone('UTC', {c})"
 
 
+def load_ride_text(spark: SparkSession, path: str) -> DataFrame:
+    """The ride export: comma-separated text with a header; values may hold commas, quotes and line breaks."""
+    pin_utc(spark)
+    return empty_as_null(read_csv_typed(spark, path, R.RIDES_SCHEMA, ",", multi_line=True))
+
+
 def rides_table(spark: SparkSession, root: str) -> DataFrame:
     """The raw ride export with its declared schema."""
     return load(spark, root, "rides", R.RIDES_SCHEMA)

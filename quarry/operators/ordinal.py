@@ -24,6 +24,7 @@ from collections import Counter
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 EXPAND_CHUNK = 1_000_000  # rows generated per task when a collapsed group is expanded
 
@@ -33,7 +34,6 @@ def row_ordinal(
     order_col: str,
     name: str = "ordinal",
     partitions: int | None = None,
-    relative_error: float = 0.001,
     expand_chunk: int = EXPAND_CHUNK,
 ) -> DataFrame:
     """Add ``name``: the row's position 0..n-1 in ascending ``order_col`` order (nulls last).
@@ -47,16 +47,26 @@ def row_ordinal(
     spark = df.sparkSession
     columns = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges are cut by the distance from the smallest key, which a double holds exactly for any usual span
+    # of ids. Where it does not, it still rises with the key, and only exact comparisons decide positions.
+    low = df.agg(F.min(order_col)).first()[0]
+    exact = isinstance(df.schema[order_col].dataType, (IntegralType, DecimalType))
+    distance = F.col(order_col).cast("decimal(38,0)") - F.lit(low).cast("decimal(38,0)") if exact else F.col(order_col)
+    keyed = df.withColumn("__key", distance.cast("double"))
     probs = [i / n for i in range(1, n)]
-    raw = df.approxQuantile(order_col, probs, relative_error) if probs else []
+    raw = keyed.approxQuantile("__key", probs, 0.2 / n) if probs else []
     cuts = sorted(set(raw))
     splits = [float("-inf"), *cuts, float("inf")]
-    # A cut repeated m times marks a key holding about m / n of the rows.
-    hot = {v: m for v, m in Counter(raw).items() if m > 1}
+    # A cut repeated m times may mark a key holding about m / n of the rows; a count tells.
+    suspects = {v: m for v, m in Counter(raw).items() if m > 1}
+    hot: dict[float, tuple] = {}
+    if suspects:
+        counted = keyed.filter(F.col("__key").isin(list(suspects))).groupBy("__key", order_col).count()
+        for row in counted.filter(F.col("count") >= df.count() / n).orderBy("count").collect():  # n rows at most
+            hot[row["__key"]] = (row[order_col], suspects[row["__key"]])
 
-    keyed = df.withColumn("__key", F.col(order_col).cast("double"))
     if hot:
-        is_hot = F.coalesce(F.col("__key").isin(list(hot)), F.lit(False))
+        is_hot = F.coalesce(F.col(order_col).isin([v for v, _ in hot.values()]), F.lit(False))
         cold = keyed.filter(~is_hot).withColumn("__copies", F.lit(1).cast("long"))
         collapsed = keyed.filter(is_hot).groupBy(*columns, "__key").agg(F.count(F.lit(1)).alias("__copies"))
         weighted = cold.unionByName(collapsed)
@@ -72,18 +82,18 @@ def row_ordinal(
     # Null keys land in the last bucket.
     bucket = F.coalesce(F.col("__bucket").cast("int"), F.lit(len(splits) - 1))
 
-    width = max(hot.values(), default=0) + 1
+    width = max((m for _, m in hot.values()), default=0) + 2
     if hot:
-        # Bucket j + 1 starts at cuts[j]; its hot value sorts before every other key in it.
-        by_bucket = {cuts.index(v) + 1: (v, m) for v, m in hot.items()}
+        # Bucket j + 1 starts at cuts[j]: keys below its hot one come first, then that one, spread out, then the rest.
+        by_bucket = {cuts.index(k) + 1: v for k, v in hot.items()}
         spread = F.create_map(*[x for b, (_, m) in by_bucket.items() for x in (F.lit(b), F.lit(m))])
-        start = F.create_map(*[x for b, (v, _) in by_bucket.items() for x in (F.lit(b), F.lit(v))])
-        m_b = F.element_at(spread, bucket)
+        start = F.create_map(*[x for b, (v, _) in by_bucket.items() for x in (F.lit(b), F.lit(v).cast(df.schema[order_col].dataType))])
+        m_b, v_b = F.element_at(spread, bucket), F.element_at(start, bucket)
         row_hash = F.xxhash64(*[F.col(c) for c in columns])
         sub = (
-            F.when(m_b.isNull(), F.lit(0))
-            .when(F.col("__key") == F.element_at(start, bucket), F.pmod(row_hash, m_b).cast("int"))
-            .otherwise(m_b)
+            F.when(m_b.isNull() | (F.col(order_col) < v_b), F.lit(0))
+            .when(F.col(order_col) == v_b, F.pmod(row_hash, m_b).cast("int") + 1)
+            .otherwise(m_b + 1)
         )
     else:
         sub = F.lit(0)
@@ -105,8 +115,7 @@ def row_ordinal(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     numbered = (
-        ranged.repartitionByRange(n, "__range")
-        .withColumn("__local", F.coalesce(before, F.lit(0)))
+        ranged.withColumn("__local", F.coalesce(before, F.lit(0)))
         .join(F.broadcast(offsets), "__range")
         .withColumn("__first", F.col("__offset") + F.col("__local"))
     )

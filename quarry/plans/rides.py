@@ -7,6 +7,8 @@ minute) and *completed minutes* (exact instants, truncated).
 
 from __future__ import annotations
 
+import re
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -189,6 +191,9 @@ def volume(df: DataFrame, ts: str, grain: str, count_name: str, after: str | Non
     ``after`` keeps labels greater than that text in plain string order, so a
     day cut-off excludes the day itself at day grain but includes it at minute grain.
     """
+    if after is not None and re.match(r"\d{4}-\d\d-\d\d", after):
+        # A label after the cut-off needs an instant on that day or later; the scan can skip the rest.
+        df = df.filter(F.col(ts) >= F.lit(after[:10]).cast("date").cast("timestamp"))
     out = df.groupBy(time_label(ts, grain).alias("minute_time")).agg(
         F.count(F.lit(1)).alias(count_name)
     )

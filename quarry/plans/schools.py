@@ -16,11 +16,6 @@ REGISTRY_COLUMNS = [
 ]
 
 
-def registry_columns(schools: DataFrame) -> DataFrame:
-    """Keep the analytic registry columns, in order."""
-    return schools.select(*REGISTRY_COLUMNS)
-
-
 def _sum_or_zero(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 

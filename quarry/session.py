@@ -8,6 +8,7 @@ missing, does a fresh temporary folder stand in for it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -46,6 +47,11 @@ def output_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "quarry", "outputs", job)
 
 
+def input_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The fixed folder of a long-lived job over the tables in ``root``, so that a new start resumes it."""
+    return os.path.join(output_folder(spark, job), hashlib.md5(root.encode()).hexdigest()[:12])
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root (never reused)."""
     return os.path.join(shared_root(spark), "quarry", job, uuid.uuid4().hex)

@@ -5,6 +5,7 @@ from quarry.sinks.writers import (
     create_table_as,
     drop_tables,
     ensure_database,
+    is_stored_in,
     overwrite_parquet,
     publish_reports,
     save_table,
@@ -19,6 +20,7 @@ __all__ = [
     "create_table_as",
     "drop_tables",
     "ensure_database",
+    "is_stored_in",
     "overwrite_parquet",
     "publish_reports",
     "save_table",

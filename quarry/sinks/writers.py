@@ -114,3 +114,11 @@ def publish_reports(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def is_stored_in(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether catalog table ``name`` exists and its files lie in ``folder``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return place is not None and folder.split(":")[-1].rstrip("/") + "/" in place["data_type"].split(":")[-1] + "/"

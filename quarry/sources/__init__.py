@@ -1,6 +1,7 @@
 """Readers: files, catalog tables, JDBC databases and local rows."""
 
 from quarry.sources.files import (
+    empty_as_null,
     read_csv_inferred,
     read_csv_typed,
     read_parquet,
@@ -14,6 +15,7 @@ from quarry.sources.local import from_rdd, from_rows
 
 __all__ = [
     "JdbcSource",
+    "empty_as_null",
     "from_rdd",
     "from_rows",
     "read_csv_inferred",

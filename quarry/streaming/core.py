@@ -115,8 +115,8 @@ def running_count(
     """Continuously updated row count per key, kept in checkpointed state.
 
     Complete mode re-emits the whole (small, one row per key) result each
-    batch; it replaces ``out_path`` so readers always see the latest totals,
-    and a replayed batch writes the same totals again.
+    batch, which replaces ``out_path``; a replayed batch writes the same totals
+    again. During the short replacement a reader may find the folder empty.
     """
     prefer_rocksdb_state(stream.sparkSession)
     counts = stream.groupBy(*keys).count()

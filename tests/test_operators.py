@@ -142,3 +142,18 @@ def test_row_ordinal_with_a_third_of_rows_exact_copies(spark):
     assert [(k, v) for _, k, v in got] == sorted(rows)
     tasks = out.filter("k = 777").select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
+
+
+@pytest.mark.parametrize("ranges", [8, 200])
+def test_row_ordinal_of_ids_beyond_double_precision(spark, ranges):
+    base = 1 << 60
+    df = spark.range(base, base + 5000, numPartitions=7).unionAll(spark.range(-3, 0)).select(F.col("id"))
+    got = sorted((r.ordinal, r.id) for r in row_ordinal(df, "id", partitions=ranges).collect())
+    assert got == list(enumerate([-3, -2, -1, *range(base, base + 5000)]))
+
+
+def test_row_ordinal_of_a_hot_id_beyond_double_precision(spark):
+    base = (1 << 60) + 7
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(base)).otherwise(F.lit(base - 1500) + F.col("id")).alias("id"))
+    got = sorted((r.ordinal, r.id) for r in row_ordinal(df, "id", partitions=16).collect())
+    assert got == list(enumerate(sorted(r.id for r in df.collect())))
