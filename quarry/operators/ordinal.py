@@ -115,7 +115,8 @@ def row_ordinal(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     numbered = (
-        ranged.withColumn("__local", F.coalesce(before, F.lit(0)))
+        ranged.repartition(n, "__range")
+        .withColumn("__local", F.coalesce(before, F.lit(0)))
         .join(F.broadcast(offsets), "__range")
         .withColumn("__first", F.col("__offset") + F.col("__local"))
     )

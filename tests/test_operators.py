@@ -88,7 +88,7 @@ def test_row_ordinal_has_no_single_task_window_over_rows(spark):
     plan = row_ordinal(df, "id", partitions=8)._jdf.queryExecution().executedPlan().toString()
     # The only single-partition step is over the per-range counts, after an aggregate.
     assert plan.count("SinglePartition") == 1
-    assert "rangepartitioning(__range" in plan
+    assert "hashpartitioning(__range" in plan
 
 
 def test_attach_scalar_reads_a_subquery(spark):
