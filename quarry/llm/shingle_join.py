@@ -32,6 +32,7 @@ from quarry.session import run_folder
 RARITY_BUCKETS = 1 << 18  # counters that tell frequent shingles from rare ones
 PART = 100_000  # shingles that a part of a block holds
 BINS = 256  # numbers in the sketch of a set
+WANTED_BITS = 1 << 25  # of the map of nodes whose texts are needed: 4 MB, whatever the corpus
 SKETCHED = 2000  # nodes of the largest block that sketches are compared in
 _U = np.uint64
 
@@ -110,9 +111,25 @@ def _postings(width: int, percent: int, rarity) -> Callable[[Iterator[pa.RecordB
     return of
 
 
-def _texts(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _wanted(nodes: DataFrame) -> np.ndarray:
+    """A bit for each hash place that some ``node`` takes; other nodes may share it."""
+    place = F.col("node").bitwiseAND(F.lit(WANTED_BITS - 1))
+    words = (
+        nodes.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(node & 63 AS int))").alias("bit"))
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    )
+    out = np.zeros(WANTED_BITS // 64, np.int64)
+    out[np.asarray(words["word"])] = np.asarray(words["bits"])
+    return out
+
+
+def _texts(width: int, wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
         for batch, rows, nodes, _ in _distinct_texts(batches, width):
+            rows, nodes = np.array(rows, np.int64), np.array(nodes, np.int64)
+            needed = (bits[(nodes & (WANTED_BITS - 1)) >> 6] >> (nodes & 63)) & 1 == 1
+            rows, nodes = rows[needed], nodes[needed]
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch["text"].take(pa.array(rows, pa.int64()))], ["node", "text"])
 
     return of
@@ -255,7 +272,8 @@ def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, p
     sketched = members.join(large, "block", "left_anti").join(nodes.select("node", "sketch").dropDuplicates(["node"]), "node")
     promising = sketched.repartition("block").sortWithinPartitions("block").mapInArrow(_promising(percent), "block bigint, node bigint, size int")
     members = _write(spark, promising.union(members.join(large, "block", "left_semi").select("block", "node", "size")), f"{at}/members")
-    known = texts.mapInArrow(_texts(width), "node bigint, text string").join(members.select("node").distinct(), "node", "left_semi")
+    wanted = spark.sparkContext.broadcast(_wanted(members))
+    known = texts.mapInArrow(_texts(width, wanted), "node bigint, text string").join(members.select("node").distinct(), "node", "left_semi")
     known = _write(spark, known.dropDuplicates(["node"]), f"{at}/texts")
 
     members = members.join(members.groupBy("block").agg(F.min("node").alias("head")), "block").select(F.col("head").alias("block"), "node", "size").distinct()
