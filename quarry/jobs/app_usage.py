@@ -91,6 +91,7 @@ def publish_opens(opens: DataFrame, name: str = "app_opens") -> str:
 def rank_and_append(spark: SparkSession, view: str, results: str, year: int = 2018) -> DataFrame:
     """Step two: the top user of ``year`` from the shared view, appended to ``results``."""
     winner = A.top_user(spark.table(view), year)
+    winner = spark.createDataFrame(winner.collect(), winner.schema)  # one row, ranked once
     append_parquet(winner, results)
     return winner
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.jobs.common import load, sql_round
 from quarry.plans import loans as L
 from quarry.session import input_folder, run_folder, unique_name
-from quarry.sinks import create_table_as, ensure_database, is_stored_in, save_table
+from quarry.sinks import create_table_as, drop_tables, ensure_database, is_stored_in, save_table
 from quarry.sources import table_path
 from quarry.streaming import AVAILABLE_NOW, EVERY_5_SECONDS, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed
@@ -119,16 +119,16 @@ FROM ({_BOOK_ROWS_SQL}) GROUP BY addr_state, type
 """
 
 
-def merge_feed(spark: SparkSession, table: str, feed: DataFrame, staging: str, location: str | None = None) -> DataFrame:
+def merge_feed(spark: SparkSession, table: str, feed: DataFrame, location: str) -> DataFrame:
     """Upsert ``feed`` into loan-book table ``table`` by loan_id; idempotent.
 
-    The merged state is first written to ``staging`` (a table cannot be
-    overwritten while it is being read), then replaces ``table``.
+    The merged state is written once, to the unused folder ``location``, where
+    ``table`` is then found. Its former files stay where they are.
     """
     merged = L.current_state(spark.table(table), feed)
-    merged.write.mode("overwrite").parquet(staging)
-    save_table(spark.read.parquet(staging), table, path=location)
-    return spark.table(table)
+    merged.write.parquet(location)
+    drop_tables(spark, [table])
+    return spark.catalog.createTable(table, location, "parquet")
 
 
 def loan_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,7 @@ def loan_current_state(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "loan_merge")
     save_table(L.seed_versions(load(spark, root, "loans")), table, path=os.path.join(run, "seed"))
     feed = load(spark, root, "loan_feed", L.FEED_SCHEMA)
-    return merge_feed(spark, table, feed, os.path.join(run, "staging"), os.path.join(run, "merged"))
+    return merge_feed(spark, table, feed, os.path.join(run, "merged"))
 
 
 LOAN_CURRENT_STATE_SQL = """

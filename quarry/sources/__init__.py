@@ -10,12 +10,14 @@ from quarry.sources.files import (
     read_table_path,
     table_path,
 )
-from quarry.sources.jdbc import JdbcSource, read_jdbc, read_jdbc_many
+from quarry.sources.jdbc import ROWS_PER_RANGE, JdbcSource, even_split, read_jdbc, read_jdbc_many
 from quarry.sources.local import from_rdd, from_rows
 
 __all__ = [
+    "ROWS_PER_RANGE",
     "JdbcSource",
     "empty_as_null",
+    "even_split",
     "from_rdd",
     "from_rows",
     "read_csv_inferred",

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.loans import BOOK_SCHEMA, FEED_SCHEMA, tag_feed, tag_seed
@@ -67,18 +68,26 @@ def write_seed(spark: SparkSession, book: LoanBook, loans: DataFrame, load_time:
 
 
 def start_writers(
-    spark: SparkSession, book: LoanBook, feed_path: str | Mapping[str, str], trigger: dict | None = None
+    spark: SparkSession,
+    book: LoanBook,
+    feed_path: str | Mapping[str, str],
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start one checkpointed append stream per writer tag, reading the feed as it arrives.
 
     ``feed_path`` is one shared feed (each writer keeps its own rows) or a
-    mapping from writer to that writer's own feed.
+    mapping from writer to that writer's own feed. A row of a writer that the
+    book does not list stops the stream with an error; one without a writer is
+    left out. ``max_files_per_trigger`` bounds a batch, also the first one.
     """
     ensure_database(spark, book.database)
     queries = []
     for w in book.writers:
         path = feed_path[w] if isinstance(feed_path, Mapping) else feed_path
-        feed = read_stream_files(spark, path, FEED_SCHEMA)
+        feed = read_stream_files(spark, path, FEED_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+        unlisted = F.raise_error(F.concat(F.lit("the loan book does not list writer "), "writer"))
+        feed = feed.withColumn("writer", F.when(F.col("writer").isNull() | F.col("writer").isin(*book.writers), F.col("writer")).otherwise(unlisted))
         queries.append(
             stream_to_table(
                 align_to(tag_feed(feed, w), BOOK_SCHEMA),

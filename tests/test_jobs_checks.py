@@ -11,6 +11,7 @@ from quarry.functions import minutes_rounded, parse_decimal_comma
 from quarry.jobs import app_usage, loans, rides, streams
 from quarry.plans import rides as R
 from quarry.plans.loans import FEED_SCHEMA, tag_feed
+from quarry.session import run_folder
 
 
 def test_duration_quantiles_within_one_percent_of_rank(spark, sf001):
@@ -98,7 +99,7 @@ def test_loan_jobs(spark, sf0001):
     state = loans.loan_current_state(spark, sf0001)
     assert state.count() == state.select("loan_id").distinct().count()
     twice = loans.merge_feed(
-        spark, "loan_book.loans_current", feed, os.path.join(str(spark.conf.get("spark.checkpoint.dir")), "again")
+        spark, "loan_book.loans_current", feed, os.path.join(run_folder(spark, "merged_again"), "table")
     )
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, state.collect()))
 
