@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 URL_RULES = [
-    url_rules.Rule("org", "/", True), url_rules.Rule("example.org", "/es/", False), url_rules.Rule("example.org", "/en/1", True),
+    url_rules.Rule("org", "/", True), url_rules.Rule("example.org", "/es/", False), url_rules.Rule("example.org", "/en/1", False),
     url_rules.Rule("com", "/fr/", True), url_rules.Rule("com", "/de/", False),
 ]
 

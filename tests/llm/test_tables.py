@@ -30,12 +30,15 @@ def judge_by_hand(url, rules):
     return host, path, best and best.key, "block" if best and not best.allow else "allow"
 
 
+PAGE_RULES = [Rule("org", "/", True), Rule("example.org", "/es/", False), Rule("example.org", "/en/1", False), Rule("com", "/fr/", True), Rule("com", "/de/", False)]
+
+
 def test_urls(spark):
     urls = ["http://A.Example.org/es/x?q#f", "https://example.org/en/12", "http://example.org", "x.com/de/", "s://u://v.com/de/", "http://org/", None, "",
             "http://notexample.org/es/", "http://b.com/fr/#a", "http://b.com/de/\nx", "http://example.org?/es/"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls * 2)], "page_id int, url string, rule string")
     got = judge_urls(pages, jobs.URL_RULES).orderBy("page_id").collect()
-    assert [(r.host, r.path, r.rule, r.verdict) for r in got] == [judge_by_hand(u, jobs.URL_RULES) for u in urls * 2]
+    assert [(r.host, r.path, r.rule, r.verdict) for r in got] == [judge_by_hand(u, PAGE_RULES) for u in urls * 2]
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
     assert judge_urls(pages.where("false"), [Rule("a", "/", False)]).count() == 0
 
