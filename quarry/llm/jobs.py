@@ -112,5 +112,5 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents that share at least 85% of their 4-word shingles."""
+    """Groups of documents that share at least 85% of their 4-word shingles, and how many others each is linked to."""
     return shingle_join.similar_documents(table(spark, root, "documents"), width=4, percent=85)

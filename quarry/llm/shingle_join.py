@@ -11,7 +11,8 @@ merged and its long ones are only probed for the nodes that the merge has left
 A large block is cut into parts, each with the smallest node of the block. What
 is linked to that node in its part needs no further search; the rest is
 compared with all parts. So no link between groups is lost and no task gets
-more than a bounded number of shingles (or one document).
+more than a bounded number of shingles (or one document). The links inside the
+groups that this finds are counted afterwards, over all pairs.
 
 Shingles and nodes are known by 64-bit hashes.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
+from quarry.llm.link_counts import count_links
 from quarry.llm.words import mix, shingle_sets
 from quarry.session import run_folder
 
@@ -248,8 +250,11 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, part: int = PART) -> DataFrame:
-    """Links ``a``, ``b`` that join all similar nodes (not every pair of a group); ``nodes`` has their sketches."""
+def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, part: int = PART) -> tuple[DataFrame, DataFrame]:
+    """Links ``a``, ``b`` that join all similar nodes (not every pair of a group), and ``node``, ``text`` of these nodes and some more.
+
+    ``nodes`` has their sketches.
+    """
     spark, at, texts = docs.sparkSession, run_folder(docs.sparkSession, "shingle_links"), docs.select("text")
     counted = texts.mapInArrow(_rarity(width), "bucket int, count bigint").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
@@ -292,7 +297,7 @@ def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, p
     found = search(first, "first")
     loose = found.where("NOT linked").select(F.col("a").alias("block"), F.col("b").alias("node"))
     if loose.isEmpty():
-        return found.select("a", "b")
+        return found.select("a", "b"), known
     loose = _write(spark, placed.join(loose, ["block", "node"], "left_semi"), f"{at}/loose")
     pools = loose.groupBy("block").agg(F.ceil(F.sum("size") / part).cast("int").alias("pools"))
     members_again = placed.join(pools, "block").select("block", "node", "part", F.explode(F.sequence(F.lit(0), F.col("pools") - 1)).alias("pool"))
@@ -300,33 +305,43 @@ def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, p
         "block", "node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.pmod(F.xxhash64("node", F.lit(1)), F.col("pools")).cast("int").alias("pool")
     )
     again = search(members_again.union(loose_again).distinct().withColumn("cut", F.lit(False)), "again")
-    return found.where("linked").union(again).select("a", "b")
+    return found.where("linked").union(again).select("a", "b"), known
+
 
+def similar_nodes(docs: DataFrame, width: int, percent: int, part: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``node``, ``n_shingles``; the nodes with links or copies; and ``node``, ``text`` of those with links.
 
-def similar_nodes(docs: DataFrame, width: int, percent: int, part: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id``, ``node``, ``n_shingles``; and ``node``, ``root``, ``least`` (id) of nodes with links or copies."""
+    Nodes have ``root``, ``least`` (id), ``size``, ``copies`` (rows) and ``linked``.
+    """
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "similar_documents")
     nodes = _write(spark, docs.select("doc_id", shingle_node("text", width).alias("of")).select("doc_id", "of.*"), f"{at}/nodes")
-    roots = components(similar_links(docs, nodes, width, percent, part))
-    least = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
-    grouped = least.join(roots, "node", "left").where("rows > 1 OR root IS NOT NULL")
-    return nodes, _write(spark, grouped.select("node", F.coalesce("root", "node").alias("root"), "least"), f"{at}/groups")
+    links, texts = similar_links(docs, nodes, width, percent, part)
+    least = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("size"), F.count("*").alias("copies"))
+    grouped = least.join(components(links), "node", "left").where("copies > 1 OR root IS NOT NULL")
+    grouped = grouped.select("node", F.coalesce("root", "node").alias("root"), "least", "size", "copies", F.col("root").isNotNull().alias("linked"))
+    return nodes, _write(spark, grouped, f"{at}/groups"), texts
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, part: int = PART) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Two documents are linked if the Jaccard similarity of their distinct
     ``width``-word shingles is ``percent`` or more; ``component_id`` is the
-    smallest id that links lead to, the document's own included. A text with
+    smallest id that links lead to, the document's own included, and ``n_links``
+the number of other rows that the document is linked to, copies included. A text with
     fewer words is one shingle. Null texts and texts without words have no
     shingles and no links. Ids may repeat or be null; a null id is never a
     component's unless it has no other.
     """
-    nodes, groups = similar_nodes(docs, width, percent, part)
+    nodes, groups, texts = similar_nodes(docs, width, percent, part)
     smallest = groups.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = _write(docs.sparkSession, groups.join(smallest, "root").select("node", "component_id"), run_folder(docs.sparkSession, "component_ids"))
-    return nodes.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    links = count_links(groups.where("linked").select("node", "root", "size", "copies"), texts, width, percent, part)
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    named = groups.join(smallest, "root").join(links, "node", "left").select("node", "component_id", n_links.alias("n_links"))
+    named = _write(docs.sparkSession, named, run_folder(docs.sparkSession, "component_ids"))
+    return nodes.join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, part: int = PART) -> DataFrame:
@@ -335,7 +350,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, part: i
     Documents without words are in no group and stay. Rows that repeat an id
     with the same words (or none) are copies, of which one stays.
     """
-    nodes, groups = similar_nodes(docs, width, percent, part)
+    nodes, groups, _ = similar_nodes(docs, width, percent, part)
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
     grouped = nodes.join(groups.select("node", "root"), "node").select("root", "doc_id", "node").distinct()
