@@ -4,13 +4,16 @@ Words that occur once in the template and once in the text anchor the
 alignment; the longest run of anchors in the same order is kept, and the gaps
 between them are aligned the same way. The share of template words that find a
 partner is the coverage, so added, missing and changed words only lower it.
+Names and versions of licenses have to agree in any case.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping
+from importlib.resources import files
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,9 +23,25 @@ from pyspark.sql import functions as F
 from quarry.llm.words import plain_spans, plain_words, slices
 
 COVERAGE = 0.85
+NOTICE = 100  # words; longer templates are full texts, which name other licenses too
+OPENING = 30  # words of a full text in which its own name stands
+NAMES = frozenset(
+    "affero apache artistic bsd cc commons creative general gnu gpl lesser lgpl library mit mozilla mpl "
+    "nc nd noncommercial noderivatives noderivs sa sharealike".split()
+)
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
-#: Notices by which texts and programs state their licenses.
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+
+
+def _full_text(name: str) -> str:
+    """The terms of a license, without the notices that its appendix proposes."""
+    text = files("quarry.llm").joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+    return re.split(r"(?m)^\s*(?:END OF TERMS AND CONDITIONS|(?i:exhibit a) *-)", text)[0]
+
+
+#: Notices by which texts and programs state their licenses, and the licenses themselves.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": (
@@ -32,8 +51,16 @@ TEMPLATES = {
     "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
+    **{f"{n}-{v}": f"Licensed under the GNU {_GNU[n]} Public License, version {v.removesuffix('.0')}" for n, v in _VERSIONS},
+    **{
+        f"{n}-{v} (file header)": (
+            f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {_GNU[n]} Public License "
+            f"as published by the Free Software Foundation; either version {v.removesuffix('.0')} of the License, or (at your option) any later version"
+        )
+        for n, v in _VERSIONS
+    },
     "MIT": "Released under the MIT License",
+    "MIT (licensed under)": "Licensed under the MIT License",
     "MIT (full text)": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -41,6 +68,10 @@ TEMPLATES = {
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions"
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    **{
+        f"{name} (full text)": _full_text(name)
+        for name in ("Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0")
+    },
 }
 
 
@@ -94,6 +125,19 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _marks(words: list[str]) -> list[str]:
+    return [w for w in words if w in NAMES or w.isdigit()]
+
+
+def names_agree(template: list[str], words: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether a notice has the names and numbers of its template, or a full text opens without another name."""
+    first, last = pairs[0][1], pairs[-1][1]
+    if len(template) <= NOTICE:
+        return _marks(template) == _marks(words[first : last + 1])
+    partners = {j for _, j in pairs}
+    return all(j in partners or words[j] not in NAMES for j in range(first, min(first + OPENING, last)))
+
+
 def find_licenses(words: list[str], templates: Mapping[str, list[str]], coverage: float = COVERAGE) -> list[Found]:
     """Where ``words`` hold a template; of overlapping finds, the one that covers most."""
     places = defaultdict(list)
@@ -102,20 +146,28 @@ def find_licenses(words: list[str], templates: Mapping[str, list[str]], coverage
     found = []
     for name, template in templates.items():
         missing = int((1 - coverage) * len(template))
+        if len(words) < len(template) - missing:
+            continue
         if sum(w not in places for w in template) > missing:
             continue
         # of the missing + 1 template words that are rarest in the text, one at least has a partner
         rarest = sorted(range(len(template)), key=lambda i: (len(places.get(template[i], ())), i))
         starts = sorted({at - i for i in rarest[: missing + 1] for at in places.get(template[i], ())})
-        done = -1
+        done, reach = -1, len(template) // 100  # starts this close to each other share an alignment
         for start in starts:
-            low = max(0, start - missing - 2)
             if start < done:
                 continue
-            pairs = align(template, words[low : start + len(template) + missing + 2])
-            if len(pairs) >= coverage * len(template):
+            low = max(0, start - missing - 2)
+            part = words[low : start + reach + len(template) + missing + 2]
+            pairs = align(template, part)
+            done = start + reach + 1
+            if len(pairs) < coverage * len(template):
+                continue
+            if names_agree(template, part, pairs):
                 found.append(Found(name, len(pairs) / len(template), low + pairs[0][1], low + pairs[-1][1]))
                 done = found[-1].last
+            elif len(template) > NOTICE:  # another license of the same family
+                done = low + pairs[-1][1]
     kept: list[Found] = []
     for f in sorted(found, key=lambda f: (-f.coverage, f.first - f.last, f.license)):
         if all(f.last < k.first or f.first > k.last for k in kept):
