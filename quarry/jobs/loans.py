@@ -12,7 +12,7 @@ from quarry.session import input_folder, run_folder, unique_name
 from quarry.sinks import create_table_as, drop_tables, ensure_database, is_stored_in, save_table
 from quarry.sources import table_path
 from quarry.streaming import AVAILABLE_NOW, EVERY_5_SECONDS, drain
-from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, running_count_by_type, start_writers, write_seed
+from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, restore_seed, running_count_by_type, start_writers, write_seed
 
 DATABASE = "loan_book"
 
@@ -50,7 +50,8 @@ def run_fan_in(spark: SparkSession, root: str, feed_path: str, trigger: dict | N
     book = LoanBook(DATABASE, os.path.join(at, "tables"), os.path.join(at, "checkpoints"))
     if not all(is_stored_in(spark, t, book.storage) for t in book.members):
         reset_catalog(spark, book)
-        write_seed(spark, book, load(spark, root, "loans"))
+        if not restore_seed(spark, book):
+            write_seed(spark, book, load(spark, root, "loans"))
     drain(start_writers(spark, book, feed_path, trigger or EVERY_5_SECONDS))
     publish_view(spark, book)
     return book

@@ -67,6 +67,18 @@ def write_seed(spark: SparkSession, book: LoanBook, loans: DataFrame, load_time:
     )
 
 
+def restore_seed(spark: SparkSession, book: LoanBook) -> bool:
+    """Put a stored seed back into the catalog as it is; false if the book's writers never started.
+
+    Streams over the book know its files, so a seed written again would count as new rows.
+    """
+    started = spark._jvm.org.apache.hadoop.fs.Path(book.checkpoints)
+    if not started.getFileSystem(spark._jsc.hadoopConfiguration()).exists(started):
+        return False
+    spark.catalog.createTable(book.seed_table, os.path.join(book.storage, "seed"), "parquet")
+    return True
+
+
 def start_writers(
     spark: SparkSession,
     book: LoanBook,

@@ -79,6 +79,13 @@ def test_snapshot_drops_only_on_request(spark, tmp):
     assert gone.count() == 5 and not spark.catalog.tableExists("tests_snap.t")
 
 
+def test_running_count_resumes_with_an_empty_catalog(spark, sf0001):
+    first = {r.type: r["count"] for r in loans.loan_running_count(spark, sf0001).collect()}
+    spark.sql("DROP DATABASE loan_book CASCADE")  # the tables have locations of their own, so their files stay
+    again = {r.type: r["count"] for r in loans.loan_running_count(spark, sf0001).collect()}
+    assert again == first and len(first) == 3
+
+
 def test_loan_jobs(spark, sf0001):
     seeded = loans.loan_seed_ingest(spark, sf0001)
     again = loans.loan_seed_ingest(spark, sf0001)
