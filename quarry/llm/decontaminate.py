@@ -9,6 +9,7 @@ are ignored.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,8 @@ from quarry.llm.words import plain_spans, plain_words, slices
 from quarry.session import run_folder
 
 EDITS = 0.08  # characters of an item that may differ, as a share
-SHORTEST = 30  # characters; shorter items turn up by chance
+SHORTEST = 30  # characters; shorter items count only unchanged and as whole words
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")  # scripts without spaces
 GRAM = 5  # an edit changes at most so many runs of so many characters
 BLOCK = 500_000  # characters of items that are searched for in one pass
 _HIT = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("distance", pa.int32())]))
@@ -68,11 +70,17 @@ def find_match(pattern: str, text: str, limit: int) -> Match | None:
     return Match(end - back, end, distance)
 
 
+def _between_words(text: str, at: int) -> bool:
+    """Whether a word may end or begin at this place of a plain text."""
+    around = text[max(0, at - 1) : at + 1]
+    return len(around) < 2 or at == 0 or " " in around or _UNSPACED.search(around) is not None
+
+
 class Items:
     """Search structure for a block of test items, built once per Python worker."""
 
     def __init__(self, items: Sequence[tuple[str, list[int | None]]], edits: float) -> None:
-        self.items = [(text, ids, int(edits * len(text))) for text, ids in items]
+        self.items = [(text, ids, int(edits * len(text)) if len(text) >= SHORTEST else 0) for text, ids in items]
         self.grams = [{text[i : i + GRAM] for i in range(len(text) - GRAM + 1)} for text, _ in items]
         self.search = ahocorasick.Automaton()
         pieces = defaultdict(list)
@@ -93,6 +101,10 @@ class Items:
         for n, found in starts.items():
             pattern, _, limit = self.items[n]
             found = sorted(found)
+            if len(pattern) < SHORTEST:
+                whole = [at for at in found if _between_words(text, at) and _between_words(text, at + len(pattern))]
+                yield from ((n, Match(at, at + len(pattern), 0)) for at in whole)
+                continue
             while found:
                 last = next((i for i in range(1, len(found)) if found[i] - found[i - 1] > limit + 1), len(found))
                 low = max(0, found[0] - limit)
@@ -137,7 +149,7 @@ def item_blocks(benchmark: DataFrame, size: int = BLOCK) -> Iterator[list[tuple[
     block, held = {}, 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         plain = " ".join(plain_words(row.text))
-        if len(plain) >= SHORTEST:
+        if plain:
             held += 0 if plain in block else len(plain)
             block.setdefault(plain, []).append(row.item_id)
         if held >= size:
@@ -150,8 +162,8 @@ def item_blocks(benchmark: DataFrame, size: int = BLOCK) -> Iterator[list[tuple[
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end``, ``distance`` for every test item found in a document.
 
-    An item counts if at most ``edits`` of its characters were changed. Items
-    of under 30 characters are left out. Empty and null texts hold no items;
+    An item counts if at most ``edits`` of its characters were changed, one
+    of under 30 characters only if it stands there unchanged and as whole words. Empty and null texts hold no items;
     repeated rows are reported as often as they occur. Each block of items is
     one pass over the documents, whose few hits are written to the shared folder.
     """
