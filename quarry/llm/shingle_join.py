@@ -182,10 +182,12 @@ def _promising(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def keep(rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
         size = np.array([r[2] for r in rows])
         sketch = np.frombuffer(b"".join(r[3] for r in rows), np.uint16).reshape(-1, BINS)
+        full = (sketch == (1 << 16) - 1).all(1)  # sets too large to be counted: two of them may share anything
         kept = np.zeros(len(rows), bool)
         for i in range(len(rows) - 1):
             most = np.minimum(sketch[i], sketch[i + 1 :]).sum(1, dtype=np.int64)
             close = (100 + percent) * most >= percent * (size[i] + size[i + 1 :])
+            close |= full[i] & full[i + 1 :]
             kept[i] |= close.any()
             kept[i + 1 :] |= close
         return [r[:3] for r, k in zip(rows, kept) if k]
