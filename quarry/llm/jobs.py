@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, license_scan, mixing, quality, sharding, shingle_join, tokens, toxicity, url_rules, vector_search
+from quarry.llm import (
+    decontaminate, license_scan, mixing, quality, sharding, shingle_join, token_alignment, tokens, toxicity, url_rules, vector_search, warc,
+    whitening,
+)
 from quarry.session import run_folder
 
 
@@ -114,3 +117,31 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their 4-word shingles, and how many others each is linked to."""
     return shingle_join.similar_documents(table(spark, root, "documents"), width=4, percent=85)
+
+
+def aligned_tokens(spark: SparkSession, root: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are in all documents.
+
+    The paths of the tokenizer files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    a, b = (given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_level, "byte_bpe_50k.json"), (pieces, "piece_bpe_32k.model")))
+    return token_alignment.score_alignment(token_alignment.align_documents(table(spark, root, "documents"), a, b))
+
+
+def whitened_vectors(spark: SparkSession, root: str, components: int = 8) -> DataFrame:
+    """The first whitened components of every vector, in steps of 1/1024."""
+    vectors = table(spark, root, "embeddings").where(vector_search.usable(F.col("embedding")))
+    whole = vectors.select(F.col("vec_id").alias("id"), whitening.whole_numbers("embedding", 1024, 100_000).alias("vector"))
+    done = whitening.whiten(whole, components)
+    return done.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it stands in deduplicated WARC files, which are written to the shared folder and read back."""
+    pages = table(spark, root, "pages").select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload"))
+    at = run_folder(spark, "page_archives")
+    warc.write_archives(pages, at)
+    return warc.resolve_revisits(warc.read_archives(spark, at)).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+    )

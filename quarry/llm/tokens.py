@@ -34,11 +34,11 @@ AGREE = 3  # tokens on either side of a splice that both chunks must share
 KEPT_WORDS = 300_000  # words whose tokens a worker keeps, about 250 bytes each
 LONGEST_KEPT = 40  # characters of such a word
 
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space as Unicode defines it
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space as Unicode defines it
 _WORD = r"0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"  # letters and digits of the Latin script
 _MARK = r"!-/:-@\[-`{-~"
 #: A Latin word up to a mark or white space, or else all up to white space; each with the white space before it.
-_PIECE = re.compile(f"[{_SPACE}]*+(?:[{_WORD}]++(?=[{_MARK}{_SPACE}]|\\Z)|[^{_SPACE}]++)|[{_SPACE}]++")
+_PIECE = re.compile(f"[{WHITE_SPACE}]*+(?:[{_WORD}]++(?=[{_MARK}{WHITE_SPACE}]|\\Z)|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
 
 
 class Tokens(NamedTuple):
