@@ -18,10 +18,10 @@ them over the corpus, and only these counts come back to the block.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,7 +37,8 @@ from quarry.llm.words import slices
 from quarry.session import run_folder
 
 BLOCK = 4_000_000  # stretches in a block, about 25 MB of text
-HELD = 48_000_000  # characters of the stretches whose alignment a worker keeps, with 100 more for each
+HELD = 40_000_000  # characters of the stretches whose alignment a worker keeps, with 100 more for each
+TOGETHER = 20_000  # new stretches that are aligned at once
 PART = 1_000_000  # characters of a long text that are cut into stretches at once
 
 #: White space and words up to the next space after a visible character; a single last space belongs to the word before it.
@@ -50,31 +51,34 @@ ALIGNED = (
 )
 
 
-def cuts(a_ends: Sequence[int], b_ends: Sequence[int]) -> list[tuple[int, int]]:
-    """For each group, how many tokens of both stand before its end; both sequences end on the same byte."""
-    found: list[tuple[int, int]] = []
-    todo = [(0, len(a_ends), 0, len(b_ends))] if a_ends else []
-    while todo:
-        a_from, a_to, b_from, b_to = todo.pop()
-        middle, last = (a_from + a_to - 1) // 2, a_to - 2  # the last token's end is the interval's own
-        for step in range(2 * (a_to - a_from)):
-            at = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if a_from <= at <= last:
-                other = bisect_left(b_ends, a_ends[at], b_from, b_to)
-                if b_ends[other] == a_ends[at]:
-                    todo += [(at + 1, a_to, other + 1, b_to), (a_from, at + 1, b_from, other + 1)]
-                    break
-        else:
-            found.append((a_to, b_to))
-    return found
-
-
-def links(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Each pair of tokens, by position, that share a byte."""
-    i = j = 0
-    while i < len(a_ends) and j < len(b_ends):
-        yield i, j
-        i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
+def cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last token of each group in both sequences; both end on the same byte.
+
+    All intervals of one depth are searched at once, each from its middle outwards.
+    """
+    found = [np.zeros(0, np.int64)]
+    low, high = np.zeros(min(1, len(a_ends)), np.int64), np.full(min(1, len(a_ends)), len(a_ends) - 1)  # token ``high`` ends on a shared byte
+    while len(low):
+        middle, cut, left, step = (low + high) // 2, np.full(len(low), -1), np.flatnonzero(low < high), 0
+        while len(left):
+            for at in (middle[left] + step, middle[left] - step):
+                ends = a_ends[np.clip(at, low[left], high[left] - 1)]
+                shared = b_ends[np.searchsorted(b_ends, ends)] == ends
+                cut[left[shared]] = np.clip(at, low[left], high[left] - 1)[shared]
+            step += 1
+            left = left[(cut[left] < 0) & (step <= high[left] - middle[left])]
+        whole = cut < 0
+        found.append(high[whole])
+        low, cut, high = low[~whole], cut[~whole], high[~whole]
+        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut, high])
+    last = np.sort(np.concatenate(found))
+    return last, np.searchsorted(b_ends, a_ends[last])
+
+
+def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of tokens, by position, that share a byte: one for every stretch of bytes in which no token ends."""
+    ends = np.union1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
 def byte_characters() -> dict[str, int]:
@@ -88,22 +92,29 @@ class Aligner:
     """Both tokenizers, and the alignment of every stretch met so far."""
 
     def __init__(self, a: str, b: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.a, self.b = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True
         value = byte_characters()
-        self.a_bytes = {i: bytes(value[c] for c in t) if value.keys() >= set(t) else t.encode() for t, i in self.a.get_vocab().items()}
+        size = self.a.get_vocab_size(with_added_tokens=True)
+        names = [self.a.id_to_token(i) or "" for i in range(size)]
+        self.a_bytes = [bytes(value[c] for c in t) if value.keys() >= set(t) else t.encode() for t in names]
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.cuttable = words_stand_alone(a) and not any("▁" in p.lstrip("▁") for p in pieces)
+        self.widths = [np.array([*map(len, w)], np.int64) for w in (self.a_bytes, self.b_bytes)]
+        #: Every id with the mark after it: of the first tokenizer inside and at the end of a group, then of the second.
+        self.text = np.array([f"{i}{mark}" for count, end in ((size, "|"), (len(pieces), ";")) for mark in (",", end) for i in range(count)], object)
+        self.text_width = np.array([*map(len, self.text)], np.int64)
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.sizes: list[tuple[int, int, int, int]] = []  # tokens of both, groups, links; no groups if the bytes differ
+        self.sizes = np.zeros((0, 4), np.int32)  # tokens of both, groups, links; all 0 if the bytes differ
         self.written: list[str] = []  # the ids of the groups
-        self.pairs: list[bytes] = []  # the id pairs of the links
+        self.pairs: list[np.ndarray] = []  # the id pairs of the links, one stretch after the other
         self.held = 0
 
     def split(self, text: str) -> list[str]:
@@ -121,27 +132,36 @@ class Aligner:
     def learn(self, stretches: set[str]) -> None:
         """Align the stretches that are new."""
         new = sorted(stretches.difference(self.number))
-        if not new:
-            return
-        for stretch, a, b in zip(new, self.a.encode_batch(new, add_special_tokens=False), self.b.encode([s[1:] for s in new], num_threads=1)):
-            a, raw = a.ids, stretch.encode()
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            self.number[stretch] = len(self.sizes)
-            self.held += len(stretch) + 100
-            if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-                self.sizes.append((0, 0, 0, 0))
-                self.written.append("")
-                self.pairs.append(b"")
-                continue
-            a_ends, b_ends = np.cumsum([*map(len, a_bytes)]).tolist(), np.cumsum([*map(len, b_bytes)]).tolist()
-            groups, i, j = [], 0, 0
-            for a_to, b_to in cuts(a_ends, b_ends):
-                groups.append(f"{','.join(map(str, a[i:a_to]))}|{','.join(map(str, b[j:b_to]))}")
-                i, j = a_to, b_to
-            pairs = np.array([a[i] << 32 | b[j] for i, j in links(a_ends, b_ends)], np.int64)
-            self.sizes.append((len(a), len(b), len(groups), len(pairs)))
-            self.written.append(";".join(groups))
-            self.pairs.append(pairs.tobytes())
+        for i in range(0, len(new), TOGETHER):
+            self._align(new[i : i + TOGETHER])
+
+    def _align(self, new: list[str]) -> None:
+        """Align stretches in one go; the end of each is a shared end."""
+        ids = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)], self.b.encode([s[1:] for s in new], num_threads=1)
+        kept = np.array([
+            b"".join(map(self.a_bytes.__getitem__, a)) == (raw := s.encode()) and b"".join(map(self.b_bytes.__getitem__, b)) == raw
+            for s, a, b in zip(new, *ids)
+        ])
+        counts = [np.array([*map(len, side)], np.int64) * kept for side in ids]
+        a, b = (np.array([i for row, k in zip(side, kept) if k for i in row], np.int64) for side in ids)
+        a_ends, b_ends = np.cumsum(self.widths[0][a]), np.cumsum(self.widths[1][b])
+        a_last, b_last = cuts(a_ends, b_ends)
+        i, j = links(a_ends, b_ends)
+        last = np.cumsum(counts[0])  # tokens before the end of each stretch
+        ends = np.concatenate([[0], a_ends])[last]
+        sizes = np.diff(np.stack([np.searchsorted(x, ends, side="right") for x in (a_ends, b_ends, a_ends[a_last], a_ends[i])]), prepend=0).T
+        order = np.empty(len(a) + len(b), np.int64)  # a group's first ids, then its second ones
+        for own, other, before, at, shift in ((a, b_last, a_last, 0, 0), (b, a_last, b_last, 2 * len(self.a_bytes), 1)):
+            token = np.arange(len(own))
+            group = np.searchsorted(before, token)
+            place = token + np.concatenate([[0], other + 1])[group + shift]
+            order[place] = own + at + (before[group] == token) * (len(self.b_bytes) if shift else len(self.a_bytes))
+        text, to = "".join(self.text[order]), np.concatenate([[0], np.cumsum(self.text_width[order])])[np.cumsum(sizes[:, :2].sum(axis=1))]
+        self.written += [text[low : max(low, high - 1)] for low, high in zip([0, *to.tolist()], to.tolist())]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])
+        self.pairs.append(a[i] << 32 | b[j])
+        self.held += sum(map(len, new)) + 100 * len(new)
 
 
 @lru_cache(maxsize=1)
@@ -160,8 +180,8 @@ def _rows(**columns: list) -> pa.RecordBatch:
 def _summary(block: str, aligner: Aligner, times: np.ndarray) -> pa.RecordBatch:
     """One row with the distinct id pairs of a block, and which of them each of its stretches has."""
     used = np.flatnonzero(times)
-    pairs = np.frombuffer(b"".join([aligner.pairs[i] for i in used.tolist()]), np.int64)
-    each = np.fromiter((len(aligner.pairs[i]) // 8 for i in used.tolist()), np.int64, len(used))
+    each = aligner.sizes[used, 3].astype(np.int64)
+    pairs = np.concatenate([np.zeros(0, np.int64), *aligner.pairs])[np.repeat(times > 0, aligner.sizes[: len(times), 3])]
     distinct, places = np.unique(pairs, return_inverse=True)
     count = np.zeros(len(distinct), np.int64)
     np.add.at(count, places, np.repeat(times[used], each))
@@ -180,14 +200,14 @@ def _align(load: Callable[[], Aligner]) -> Callable[[Iterator[pa.RecordBatch]],
             for part in slices(batch["text"]):
                 texts = [aligner.split(t) if t else [] for t in part.to_pylist()]
                 aligner.learn(set().union(*texts))
-                sizes = np.array(aligner.sizes, np.int64).reshape(-1, 4)
+                sizes = aligner.sizes
                 times = np.pad(times, (0, len(sizes) - len(times)))
                 sums, digests, rows = np.zeros((len(texts), 4), np.int64), [], []
                 for n, stretches in enumerate(texts):
                     row = np.fromiter(map(aligner.number.__getitem__, stretches), np.int32, len(stretches))
                     if not len(row) or not sizes[row, 2].all():
                         row = row[:0]
-                    sums[n] = sizes[row].sum(axis=0)
+                    sums[n] = sizes[row].sum(axis=0, dtype=np.int64)
                     text = ";".join(map(aligner.written.__getitem__, row.tolist()))
                     digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
                     times += np.bincount(row, minlength=len(times))

@@ -8,6 +8,7 @@ import random
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -100,7 +101,7 @@ def test_cuts():
         size = draw.randrange(1, 40)
         a, b = (sorted({*draw.sample(range(1, size + 1), draw.randrange(size)), size}) for _ in "ab")
         common = sorted({*a} & {*b})
-        assert cuts(a, b) == [(a.index(c) + 1, b.index(c) + 1) for c in common]
+        assert [x.tolist() for x in cuts(np.array(a), np.array(b))] == [[a.index(c) for c in common], [b.index(c) for c in common]]
         want = [(i, j) for i in range(len(a)) for j in range(len(b)) if max([0, *a][i], [0, *b][j]) < min(a[i], b[j])]
-        assert sorted(links(a, b)) == want
-    assert cuts([], []) == []
+        assert [*zip(*(x.tolist() for x in links(np.array(a), np.array(b))))] == want
+    assert len(cuts(np.zeros(0, int), np.zeros(0, int))[0]) == 0
