@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import load
-from quarry.jobs.rides import rides_table
+from quarry.jobs.rides import load_ride_text, rides_table
 from quarry.plans import app_usage as A
 from quarry.plans.rides import volume
-from quarry.session import output_folder, pin_utc
-from quarry.sinks import append_parquet, share_view
+from quarry.session import output_folder, pin_utc, run_folder
+from quarry.sinks import append_parquet, ensure_database, share_view, switch_table
 from quarry.sources import read_csv_typed
 
 _LABEL = "strftime(timezone('UTC', open_time), '{fmt}')"
@@ -112,3 +112,25 @@ SELECT user_id, count(open_time) AS num_visit FROM app_opens
 WHERE user_id IS NOT NULL AND year(timezone('UTC', open_time)) = 2018
 GROUP BY user_id ORDER BY num_visit DESC, user_id LIMIT 1
 """
+
+
+def app_open_ride_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, how many app opens lead to a ride within 30 minutes."""
+    return A.ride_conversion(app_opens(spark, root), rides_table(spark, root))
+
+
+APP_OPEN_RIDE_CONVERSION_SQL = """
+WITH o AS (SELECT open_time, EXISTS (SELECT 1 FROM rides r WHERE r.user_id = a.user_id AND r.start_time >= a.open_time
+                                     AND r.start_time < a.open_time + INTERVAL 30 MINUTE) AS led
+           FROM app_opens a WHERE user_id IS NOT NULL AND open_time IS NOT NULL)
+SELECT strftime(timezone('UTC', open_time), '%Y-%m') AS month, count(*) AS opens, count(*) FILTER (led) AS converted,
+       count(*) FILTER (led) / count(*) AS share
+FROM o GROUP BY 1 ORDER BY 1 DESC
+"""
+
+
+def daily_mart(spark: SparkSession, rides_path: str, opens_path: str, table: str = "usage.daily") -> DataFrame:
+    """Build catalog table ``table`` (``database.name``) from the text exports of rides and app opens, replacing it in one step."""
+    ensure_database(spark, table.split(".")[0])
+    daily = A.usage_daily(load_ride_text(spark, rides_path), load_app_open_text(spark, opens_path))
+    return switch_table(daily, table, run_folder(spark, "usage_daily"))

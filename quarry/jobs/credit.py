@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.jobs.common import load, sql_round
 from quarry.plans import credit as C
+from quarry.session import run_folder
 from quarry.sources import empty_as_null, read_csv_typed
 
 _COLS12 = (
@@ -206,3 +207,17 @@ CREDIT_DEFAULT_RATE_BY_SEGMENT_SQL = """
 SELECT NIVEL_EDUCATIVO, count(*) AS clients, avg("DEFAULT") AS default_rate, avg(PD) AS mean_pd
 FROM (SELECT DISTINCT * FROM credit_portfolio) GROUP BY NIVEL_EDUCATIVO
 """
+
+
+def portfolio_pd_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted and observed defaults in ten equally large risk bands."""
+    return C.pd_backtest(portfolio(spark, root), run_folder(spark, "pd_backtest"))
+
+
+PORTFOLIO_PD_BACKTEST_SQL = """
+WITH c AS (SELECT DISTINCT ID, PD, "DEFAULT" AS d FROM credit_portfolio WHERE PD IS NOT NULL AND NOT isnan(PD) AND "DEFAULT" IS NOT NULL),
+     p AS (SELECT *, row_number() OVER (ORDER BY PD, ID) - 1 AS p, count(*) OVER () AS n FROM c)
+SELECT CAST(10 * p // n + 1 AS INTEGER) AS band, count(*) AS clients, min(PD) AS min_pd, max(PD) AS max_pd, avg(CAST(PD AS DOUBLE)) AS mean_pd,
+       count(*) FILTER (d = 1) AS defaults, count(*) FILTER (d = 1) / count(*) AS default_rate
+FROM p GROUP BY 1
+"""

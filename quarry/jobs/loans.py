@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.jobs.common import load, sql_round
 from quarry.plans import loans as L
 from quarry.session import input_folder, run_folder, unique_name
-from quarry.sinks import create_table_as, drop_tables, ensure_database, is_stored_in, save_table
+from quarry.sinks import create_table_as, drop_tables, ensure_database, is_stored_in, save_table, switch_table
 from quarry.sources import table_path
 from quarry.streaming import AVAILABLE_NOW, EVERY_5_SECONDS, drain
 from quarry.streaming.loans import LoanBook, publish_view, reset_catalog, restore_seed, running_count_by_type, start_writers, write_seed
@@ -183,3 +183,29 @@ SELECT strftime(timezone('UTC', event_time), '%Y-%m-%d') AS day, 'stream ' || wr
        {sql_round("sum(paid_amnt)", 2)} AS paid
 FROM loan_feed GROUP BY 1, 2 ORDER BY day DESC NULLS LAST, type
 """
+
+
+def extend_history(spark: SparkSession, table: str, feed: DataFrame, location: str) -> DataFrame:
+    """Add the rows of ``feed`` to the history in ``table``; late rows take their place, and known ones change nothing.
+
+    ``location`` is a new folder for the table's files.
+    """
+    versions = spark.table(table).select(L.VERSION_COLUMNS).unionByName(L.feed_versions(feed))
+    return switch_table(L.version_history(versions), table, location)
+
+
+def loan_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every loan and the time during which it applied, as a catalog table."""
+    ensure_database(spark, DATABASE)
+    versions = L.loan_versions(load(spark, root, "loans"), load(spark, root, "loan_feed", L.FEED_SCHEMA))
+    return switch_table(L.version_history(versions), f"{DATABASE}.loan_history", run_folder(spark, "loan_history"))
+
+
+LOAN_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT loan_id, funded_amnt, paid_amnt, addr_state, 'batch' AS source, NULL::TIMESTAMPTZ AS valid_from FROM loans
+           UNION
+           SELECT loan_id, funded_amnt, paid_amnt, addr_state, 'stream ' || writer, event_time FROM loan_feed)
+SELECT loan_id, CAST(row_number() OVER w AS INTEGER) AS version, funded_amnt, paid_amnt, addr_state, source, valid_from,
+       lead(valid_from) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY loan_id ORDER BY valid_from NULLS FIRST, paid_amnt NULLS FIRST, source, funded_amnt, addr_state NULLS FIRST)
+"""

@@ -341,3 +341,33 @@ def report_table_path_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPORT_TABLE_PATH_ROUNDTRIP_SQL = USER_RIDE_COUNTS_2018_SQL
+
+
+def fleet_peak_rides_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the largest number of rides under way at once."""
+    return R.peak_rides_daily(rides_table(spark, root))
+
+
+FLEET_PEAK_RIDES_DAILY_SQL = f"""
+WITH r AS (SELECT DISTINCT id, start_time, finish_time FROM rides WHERE finish_time > start_time),
+     e AS (SELECT start_time AS instant, 1 AS started, 1 AS change FROM r UNION ALL SELECT finish_time, 0, -1 FROM r),
+     i AS (SELECT instant, sum(started) AS started, sum(sum(change)) OVER (ORDER BY instant) AS under_way FROM e GROUP BY instant)
+SELECT strftime({_UTC.format(c='instant')}, '%Y-%m-%d') AS day, CAST(sum(started) AS BIGINT) AS rides_started,
+       CAST(max(under_way) AS BIGINT) AS peak_rides
+FROM i WHERE started > 0 GROUP BY 1
+"""
+
+
+def rider_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Riders of each first month who ride again in later months."""
+    return R.retention(rides_table(spark, root))
+
+
+RIDER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', {_UTC.format(c='start_time')}) AS month FROM rides),
+     c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+     s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS riders, cohort_size, count(*) / cohort_size AS share
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""

@@ -10,6 +10,7 @@ from quarry.operators.ranking import (
     top_k,
 )
 from quarry.operators.ordinal import row_ordinal
+from quarry.operators.running import positions, running_total
 from quarry.operators.combine import attach_scalar, latest_per_key, union_all
 
 __all__ = [
@@ -20,7 +21,9 @@ __all__ = [
     "extremes",
     "first_n_per_group",
     "latest_per_key",
+    "positions",
     "row_ordinal",
+    "running_total",
     "sort_rows",
     "top_k",
     "union_all",

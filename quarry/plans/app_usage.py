@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from quarry.functions import in_year, time_label
+from quarry.functions import in_year, parse_decimal_comma, time_label
 from quarry.operators import asc, best_row, desc
+from quarry.sinks import sql_over_views
 
 APP_OPENS_SCHEMA = StructType([StructField("user_id", LongType()), StructField("open_time", TimestampType())])
 
@@ -37,6 +38,47 @@ def daily_distinct_users(opens: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def usage_daily(rides: DataFrame, opens: DataFrame) -> DataFrame:
+    """Per UTC day with a ride or an app open: opens, users, rides, riders and the sum of the prices that are numbers.
+
+    Each side is reduced to one row for each day and user before users are counted.
+    """
+    o = opens.where("open_time IS NOT NULL").groupBy(time_label("open_time", "day").alias("day"), "user_id").agg(F.count("*").alias("n"))
+    o = o.groupBy("day").agg(F.sum("n").alias("app_opens"), F.count("user_id").alias("app_users"))
+    r = rides.groupBy(time_label("start_time", "day").alias("day"), "user_id").agg(F.count("*").alias("n"), F.sum(parse_decimal_comma("price")).alias("paid"))
+    r = r.groupBy("day").agg(F.sum("n").alias("rides"), F.count("user_id").alias("riders"), F.sum("paid").alias("revenue"))
+    return o.join(r, "day", "full_outer").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("app_opens", "app_users", "rides", "riders")], "revenue")
+
+
+RIDE_CONVERSION = """
+WITH slots AS (
+  SELECT user_id, slot, max(last) AS last, min(next) AS next
+  FROM (SELECT user_id, floor(unix_seconds(start_time) / 1800) AS slot, start_time AS last, NULL AS next FROM rides
+        UNION ALL
+        SELECT user_id, floor(unix_seconds(start_time) / 1800) - 1 AS slot, NULL AS last, start_time AS next FROM rides)
+  GROUP BY user_id, slot
+), asked AS (
+  SELECT user_id, open_time, floor(unix_seconds(open_time) / 1800) AS slot
+  FROM app_opens WHERE user_id IS NOT NULL AND open_time IS NOT NULL
+)
+SELECT date_format(open_time, 'yyyy-MM') AS month, count(*) AS opens,
+       count_if(last >= open_time OR next < open_time + INTERVAL 30 MINUTES) AS converted,
+       count_if(last >= open_time OR next < open_time + INTERVAL 30 MINUTES) / count(*) AS share
+FROM asked LEFT JOIN slots USING (user_id, slot)
+GROUP BY month ORDER BY month DESC
+"""
+
+
+def ride_conversion(opens: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per month, newest first: app opens with user and time, and how many led to a ride of this user in the next 30 minutes.
+
+    Time is cut into half hours. Of a user's rides, the last one in a half hour
+    and the first one in the next decide for every open in it, so each open
+    meets one row, and the rows of a busy user are spread over their half hours.
+    """
+    return sql_over_views(opens.sparkSession, RIDE_CONVERSION, app_opens=opens, rides=rides)
+
+
 def opens_vs_rides(opens: DataFrame, rides: DataFrame, year: int = 2018) -> DataFrame:
     """Per user in ``year``: app opens beside rides taken (a missing side counts 0).
 

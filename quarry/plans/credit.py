@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions import round_half_up, widen
-from quarry.operators import asc, desc, extremes, top_k
+from quarry.operators import asc, desc, extremes, positions, top_k
 
 # The portfolio file's 18 columns, in file order, as its source declares them.
 PORTFOLIO_SCHEMA = StructType(
@@ -170,3 +170,23 @@ def default_rate_by_segment(portfolio: DataFrame) -> DataFrame:
             F.avg("PD").alias("mean_pd"),
         )
     )
+
+
+def pd_backtest(portfolio: DataFrame, folder: str, bands: int = 10) -> DataFrame:
+    """Predicted beside observed defaults in ``bands`` equally large groups of clients, from the safest on.
+
+    A client counts once. Clients without a PD or a known outcome are left out.
+    Equal PDs are ordered by client number, so the bands do not depend on the
+    order of the rows. ``folder`` is a new folder for the ordered clients.
+    """
+    known = portfolio.where("PD IS NOT NULL AND NOT isnan(PD) AND DEFAULT IS NOT NULL").select("ID", "PD", "DEFAULT").dropDuplicates(["ID"])
+    placed = positions(known, ["PD", "ID"], folder)
+    band = F.expr(f"cast(position * {bands} div count + 1 AS int)")
+    return (
+        placed.crossJoin(F.broadcast(placed.agg(F.count("*").alias("count")))).groupBy(band.alias("band"))  # one row
+        .agg(
+            F.count("*").alias("clients"), F.min("PD").alias("min_pd"), F.max("PD").alias("max_pd"), F.avg("PD").alias("mean_pd"),
+            F.count_if(F.col("DEFAULT") == 1).alias("defaults"),
+        )
+        .withColumn("default_rate", F.col("defaults") / F.col("clients"))
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -115,3 +115,40 @@ def feed_daily_by_writer(feed: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("day").desc_nulls_last(), F.col("type").asc_nulls_last())
     )
+
+
+VERSION_COLUMNS = [*LOAN_COLUMNS, "source", "valid_from"]
+
+
+def loan_versions(loans: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every known state of every loan: the seed rows, without a time, and all feed rows."""
+    seed = loans.select(*LOAN_COLUMNS, F.lit(SEED_TAG).alias("source"), F.lit(None).cast("timestamp").alias("valid_from"))
+    return seed.unionByName(feed_versions(feed))
+
+
+def feed_versions(feed: DataFrame) -> DataFrame:
+    """Feed rows as states of their loans."""
+    return feed.select(*LOAN_COLUMNS, F.concat(F.lit("stream "), F.col("writer")).alias("source"), F.col("event_time").alias("valid_from"))
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Number the versions of each loan by time, and add when each ceased to apply.
+
+    The seed, which has no time, comes first. Versions of one instant follow in
+    order of paid amount, source, funded amount and state, nulls first. Exact
+    copies are one version. A loan's versions are numbered within their day,
+    after a count of those of earlier days, so no task has to hold a whole loan.
+    """
+    rows = versions.select(VERSION_COLUMNS).distinct().withColumn("_day", F.coalesce(F.to_date("valid_from"), F.lit("0001-01-01").cast("date")))
+    by_day = Window.partitionBy("loan_id").orderBy("_day")
+    days = rows.groupBy("loan_id", "_day").agg(F.count("*").alias("_rows"), F.min("valid_from").alias("_first"))
+    days = days.select(
+        "loan_id", "_day", F.coalesce(F.sum("_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_day).alias("_next"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("valid_from", "paid_amnt", "source", "funded_amnt", "addr_state")]
+    within = Window.partitionBy("loan_id", "_day").orderBy(*order)
+    return rows.join(days, ["loan_id", "_day"]).select(
+        "loan_id", (F.col("_before") + F.row_number().over(within)).cast("int").alias("version"), "funded_amnt", "paid_amnt", "addr_state", "source",
+        "valid_from", F.coalesce(F.lead("valid_from").over(within), "_next").alias("valid_to"),
+    )

@@ -11,7 +11,7 @@ import re
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -26,7 +26,7 @@ from quarry.functions import (
     valid_decimal_comma,
 )
 from quarry.functions.numbers import EXPORT_PRICE
-from quarry.operators import asc, attach_scalar, desc, extremes, first_n_per_group, row_ordinal, top_k
+from quarry.operators import asc, attach_scalar, desc, extremes, first_n_per_group, row_ordinal, running_total, top_k
 
 # The ride export as declared by its source.
 RIDES_SCHEMA = StructType(
@@ -252,3 +252,35 @@ def accepted_rides(validated: DataFrame) -> DataFrame:
 def rejected_rides(validated: DataFrame) -> DataFrame:
     """Rejected rows, raw, with their reason."""
     return validated.filter(F.col("reason").isNotNull())
+
+
+def peak_rides_daily(rides: DataFrame) -> DataFrame:
+    """Per UTC day on which a ride starts: rides started, and the most rides under way at the start of one of them.
+
+    A ride counts once however often it is reported. It is under way from its
+    start until just before its finish; rides without a finish after their
+    start are left out.
+    """
+    real = rides.where("finish_time > start_time").select("id", "start_time", "finish_time").dropDuplicates(["id"])
+    ends = F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
+        F.struct(F.col("finish_time").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")),
+    )
+    instants = real.select(F.inline(ends)).groupBy("at").agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+    return (
+        running_total(instants, "at", "change", "under_way").where("started > 0")
+        .groupBy(time_label("at", "day").alias("day"))
+        .agg(F.sum("started").alias("rides_started"), F.max("under_way").alias("peak_rides"))
+    )
+
+
+def retention(rides: DataFrame) -> DataFrame:
+    """Per month of the first ride and month since then: riders who rode in it, and their share of all who began together."""
+    month = F.year("start_time") * 12 + F.month("start_time") - 1
+    active = rides.select("user_id", month.alias("month")).distinct()  # at most one row for each rider and month from here on
+    since = active.withColumn("first", F.min("month").over(Window.partitionBy("user_id"))).groupBy("first", "month").agg(F.count("*").alias("riders"))
+    size = F.max(F.when(F.col("month") == F.col("first"), F.col("riders"))).over(Window.partitionBy("first"))
+    return since.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("first")).alias("months_since"), "riders", "cohort_size", (F.col("riders") / F.col("cohort_size")).alias("share"),
+    )

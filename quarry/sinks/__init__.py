@@ -12,6 +12,7 @@ from quarry.sinks.writers import (
     save_table_path,
     share_view,
     sql_over_views,
+    switch_table,
     use_database,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "save_table_path",
     "share_view",
     "sql_over_views",
+    "switch_table",
     "use_database",
 ]

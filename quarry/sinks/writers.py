@@ -44,6 +44,26 @@ def save_table(
     w.saveAsTable(name)
 
 
+def switch_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write ``df`` to the new folder ``folder``, then point catalog table ``name`` at it.
+
+    An existing table changes in one catalog step: readers find the old rows or
+    the new ones, never none, and running queries keep the old files, which
+    stay where they are. ``df`` may read the table itself. New columns or types take two steps,
+    between which the table is missing.
+    """
+    spark = df.sparkSession
+    df.write.parquet(folder)
+    written = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in written]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        drop_tables(spark, [name])
+    return spark.catalog.createTable(name, folder, "parquet")
+
+
 def save_table_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table stored at a path."""
     df.write.format(fmt).mode("overwrite").save(path)

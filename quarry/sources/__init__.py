@@ -10,20 +10,21 @@ from quarry.sources.files import (
     read_table_path,
     table_path,
 )
-from quarry.sources.jdbc import ROWS_PER_RANGE, JdbcSource, even_split, read_jdbc, read_jdbc_many
+from quarry.sources.jdbc import ROWS_PER_RANGE, JdbcSource, key_ranges, read_jdbc, read_jdbc_many, read_jdbc_ranges
 from quarry.sources.local import from_rdd, from_rows
 
 __all__ = [
     "ROWS_PER_RANGE",
     "JdbcSource",
     "empty_as_null",
-    "even_split",
     "from_rdd",
     "from_rows",
+    "key_ranges",
     "read_csv_inferred",
     "read_csv_typed",
     "read_jdbc",
     "read_jdbc_many",
+    "read_jdbc_ranges",
     "read_parquet",
     "read_path_sql",
     "read_table",
