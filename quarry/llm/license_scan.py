@@ -32,6 +32,10 @@ NAMES = frozenset(
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
 _GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 _VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
 
 
@@ -44,13 +48,8 @@ def _full_text(name: str) -> str:
 #: Notices by which texts and programs state their licenses, and the licenses themselves.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, "
-        "are permitted provided that the following conditions are met"
-    ),
-    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    **{f"CC-{short}-4.0": f"Licensed under CC {short} 4.0" for short in _COMMONS},
+    **{f"CC-{short}-4.0 (in words)": f"Licensed under a Creative Commons {long} 4.0 International License" for short, long in _COMMONS.items()},
     **{f"{n}-{v}": f"Licensed under the GNU {_GNU[n]} Public License, version {v.removesuffix('.0')}" for n, v in _VERSIONS},
     **{
         f"{n}-{v} (file header)": (
@@ -70,11 +69,19 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     **{
         f"{name} (full text)": _full_text(name)
-        for name in ("Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0")
+        for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0")
     },
 }
 
 
+#: Words of the clause that tells a license from others with nearly the same text: most must be there, or most must not.
+CLAUSES = {
+    "BSD-2-Clause (full text)": [("reproduce documentation materials", True), ("endorse promote products", False), ("advertising materials mentioning", False)],
+    "BSD-3-Clause (full text)": [("endorse promote products", True), ("advertising materials mentioning", False)],
+    "ISC (full text)": [("provided notice appear copies", True)],
+}
+
+
 class Found(NamedTuple):
     license: str
     coverage: float
@@ -138,6 +145,12 @@ def names_agree(template: list[str], words: list[str], pairs: list[tuple[int, in
     return all(j in partners or words[j] not in NAMES for j in range(first, min(first + OPENING, last)))
 
 
+def clauses_agree(name: str, words: list[str]) -> bool:
+    """Whether the words of a full text have the clauses of license ``name`` and no others."""
+    there = set(words)
+    return all((2 * sum(w in there for w in clause.split()) > len(clause.split())) == wanted for clause, wanted in CLAUSES.get(name, []))
+
+
 def find_licenses(words: list[str], templates: Mapping[str, list[str]], coverage: float = COVERAGE) -> list[Found]:
     """Where ``words`` hold a template; of overlapping finds, the one that covers most."""
     places = defaultdict(list)
@@ -163,7 +176,7 @@ def find_licenses(words: list[str], templates: Mapping[str, list[str]], coverage
             done = start + reach + 1
             if len(pairs) < coverage * len(template):
                 continue
-            if names_agree(template, part, pairs):
+            if names_agree(template, part, pairs) and clauses_agree(name, part[pairs[0][1] : pairs[-1][1] + 1]):
                 found.append(Found(name, len(pairs) / len(template), low + pairs[0][1], low + pairs[-1][1]))
                 done = found[-1].last
             elif len(template) > NOTICE:  # another license of the same family
