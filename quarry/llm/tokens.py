@@ -3,8 +3,10 @@
 A huge text is encoded in overlapping chunks. Neighbouring chunks are spliced
 inside their overlap, where both end a token before white space and agree on
 the tokens around: a splitting tokenizer never joins a word with the space
-after it, so what stands on one side cannot change the tokens on the other. If
-an overlap holds no such place, it is widened, up to the whole text.
+after it, so what stands on one side cannot change the tokens on the other. The
+byte-level tokenizers also split after every run of letters. If an overlap holds no such
+place, it is widened, up to the whole text; the chunks then double, so that
+the time still grows with the length.
 
 For the same reason the byte-level tokenizers give a word, with the space
 before it, the same tokens wherever it stands. Each worker keeps the tokens of
@@ -97,12 +99,22 @@ class Encoder:
         return sum(map(len, split[1])) // 2
 
 
-def _splice(left: Tokens, right: Tokens, left_at: int, right_at: int, text: str) -> tuple[int, int] | None:
+#: Where a tokenizer may always split: before white space, and for the byte-level ones after letters too.
+_BEFORE_SPACE, _AFTER_LETTER = re.compile(r"(?<=\S)(?=\s)"), re.compile(r"(?<=\S)(?=\s)|(?<=[^\W\d_])(?=[\W\d_])")
+
+
+def _splits(text: str, place: int, by_word: bool) -> bool:
+    """Whether the tokenizer surely splits a text here, so that neither side changes the tokens of the other."""
+    before, after = text[place - 1], text[place]
+    return (after.isspace() and not before.isspace()) or (by_word and before.isalpha() and not after.isalpha())
+
+
+def _splice(left: Tokens, right: Tokens, left_at: int, right_at: int, text: str, by_word: bool) -> tuple[int, int] | None:
     """How many tokens of ``left`` and of ``right`` stand before a common stable boundary."""
     ends = [left.ends + left_at, right.ends + right_at]
     shared = np.intersect1d(ends[0][np.searchsorted(ends[0], right_at) :], ends[1][: np.searchsorted(ends[1], ends[0][-1], side="right")])
     for place in shared[np.argsort(np.abs(shared - (right_at + ends[0][-1]) / 2), kind="stable")].tolist():
-        if 0 < place < len(text) and text[place].isspace() and not text[place - 1].isspace():
+        if 0 < place < len(text) and _splits(text, place, by_word):
             i, j = (int(np.searchsorted(e, place, side="right")) for e in ends)
             around = left.ids[max(0, i - AGREE) : i + AGREE]
             if i >= AGREE and j >= AGREE and len(around) == 2 * AGREE and np.array_equal(around, right.ids[j - AGREE : j + AGREE]):
@@ -114,19 +126,24 @@ def count_tokens(text: str, encoder: Encoder, chunk: int = CHUNK, overlap: int =
     """Tokens of ``text``, without added special tokens, as one call for the whole text would give."""
     if len(text) <= chunk:
         return encoder.count(text)
-    at, end, skip, total = 0, chunk, 0, 0
-    left = encoder.encode(text[:end])
+    at, end, skip, total, step = 0, chunk, 0, 0, chunk
+    left, place = encoder.encode(text[:end]), _AFTER_LETTER if encoder.by_word else _BEFORE_SPACE
     while end < len(text):
         width = overlap
         while True:
             start = max(at, end - width)
-            right = encoder.encode(text[start : end + chunk])
-            if start == at:  # the overlap is all of this chunk: the longer chunk takes its place
-                left, end = right, end + chunk
+            if start > at and not place.search(text, start + 1, end):
+                width *= 2
+                continue
+            if start == at:  # the overlap is all of this chunk: one that reaches past the next place takes its place
+                following = place.search(text, end)
+                end = max(end + step, following.start() + overlap) if following else len(text)
+                left, step = encoder.encode(text[at:end]), 2 * step
                 break
-            if len(left.ids) and len(right.ids) and (found := _splice(left, right, at, start, text)):
+            right = encoder.encode(text[start : end + step])
+            if len(left.ids) and len(right.ids) and (found := _splice(left, right, at, start, text, encoder.by_word)):
                 total += found[0] - skip
-                left, at, skip, end = right, start, found[1], end + chunk
+                left, at, skip, end, step = right, start, found[1], end + step, chunk
                 break
             width *= 2
     return total + len(left.ids) - skip
