@@ -68,13 +68,14 @@ def plan_mix(
     the shared folder first, so that Spark knows their size and broadcasts them
     only if they are small.
     """
-    docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count("text"))
+    names = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    docs = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*names).alias("_row"))
     at = run_folder(docs.sparkSession, "mix_targets")
     source_targets(docs.select("source", "size"), weights, budget, limit).withColumnRenamed("source", "_source").write.parquet(at)
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     return (
-        docs.join(docs.sparkSession.read.parquet(at), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-        .withColumn("copies", copies(rate, F.col("doc_id"), seed))
+        docs.join(docs.sparkSession.read.parquet(at), F.col("source").eqNullSafe(F.col("_source")))
+        .select(*[F.col("_row").getField(n).alias(n) for n in names], "size", "source_size", "target", copies(rate, F.col("doc_id"), seed).alias("copies"))
     )
 
 

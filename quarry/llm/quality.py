@@ -19,13 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.groups import add_up
 from quarry.llm.words import slices, split_words, text_bytes, word_hashes
 
 FEATURES = 256  # random cosine features
 BANDWIDTH = 2.5  # of the Gaussian kernel, in standard deviations of a statistic
 PENALTIES = (0.1, 1.0, 10.0, 100.0)
-PARTITIONS = 16  # partial sums sent to the driver, each of (FEATURES + 1) squared doubles
-SUM_TYPE = "fold int, rows bigint, sums binary"
 
 _CLASSES = np.zeros((256, 5), np.float32)
 _CLASSES[65:91, 0] = 1  # capitals
@@ -98,7 +97,7 @@ def _matrix(rows: pa.Array) -> np.ndarray:
 
 def _partial_sums(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, sums = np.zeros(2, int), np.zeros((2, FEATURES + 2, FEATURES + 2))
+        sums = np.zeros((2, FEATURES + 2, FEATURES + 2))
         for batch in batches:
             fold, target = np.asarray(batch["fold"]), np.asarray(batch["label"], np.float64)
             for i in range(0, len(fold), 4096):
@@ -106,9 +105,7 @@ def _partial_sums(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], I
                 for k in (0, 1):
                     part = x[fold[i : i + 4096] == k]
                     sums[k] += part.T @ part
-                    count[k] += len(part)
-        yield pa.RecordBatch.from_pydict({"fold": pa.array([0, 1], pa.int32()), "rows": pa.array(count, pa.int64()),
-                                          "sums": pa.array([s.tobytes() for s in sums], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
     return add_up
 
@@ -145,10 +142,7 @@ def fit_quality(examples: DataFrame, seed: int = 7) -> QualityModel | None:
         np.array([r[1] for r in scale]), np.maximum([r[2] for r in scale], 1e-6),
         draw.normal(size=(12, FEATURES)) / BANDWIDTH, draw.uniform(0, 2 * np.pi, FEATURES), np.zeros(0), np.zeros(0), np.zeros(0),
     )
-    count, sums = np.zeros(2), np.zeros((2, FEATURES + 2, FEATURES + 2))
-    for row in examples.coalesce(PARTITIONS).mapInArrow(_partial_sums(model), SUM_TYPE).toLocalIterator():
-        count[row.fold] += row.rows
-        sums[row.fold] += np.frombuffer(row.sums).reshape(FEATURES + 2, -1)
+    sums = add_up(examples.mapInArrow(_partial_sums(model), "sums binary")).reshape(2, FEATURES + 2, -1)
 
     def solve(total: np.ndarray, penalty: float) -> np.ndarray:
         ridge = np.diag(np.r_[np.full(FEATURES, penalty), 1e-6])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RUN = 64  # runs that the rows of a shard are numbered in
+PER_RUN = 100_000  # rows of a shard that are numbered together
 
 
 def rendezvous_shard(key: Column | str, weights: int | Sequence[float]) -> Column:
@@ -34,21 +34,23 @@ def rendezvous_shard(key: Column | str, weights: int | Sequence[float]) -> Colum
     return F.array_max(F.transform(shards, score))["shard"]
 
 
-def number_in_shards(rows: DataFrame, shard: str, order: Sequence[Column | str], name: str = "slot", runs: int = RUN) -> DataFrame:
+def number_in_shards(rows: DataFrame, shard: str, order: Sequence[Column | str], name: str = "slot", per_run: int = PER_RUN) -> DataFrame:
     """Add ``name``: positions 0, 1, ... within each shard, without gaps.
 
-    The rows of a shard are numbered in ``runs`` runs dealt by a hash of the
-    ``order`` columns, each run after the ones before it. Rows equal in those
+    The rows of a shard are numbered in runs of about ``per_run`` rows, dealt by
+    a hash of the ``order`` columns, each run after the ones before it. Rows equal in those
     columns are interchangeable. ``order`` must determine a row well enough to
-    spread the rows; a column called ``name`` is replaced.
+    spread the rows; a column called ``name`` is replaced, all others are kept whatever their names.
     """
-    rows = rows.drop(name).withColumn("_run", F.pmod(F.xxhash64(*order), F.lit(runs)).cast("int"))
-    lengths = rows.groupBy(F.col(shard).alias("_shard"), F.col("_run").alias("_of")).agg(F.count("*").alias("_rows"))
-    before = lengths.withColumn(
-        "_before", F.sum("_rows").over(Window.partitionBy("_shard").orderBy("_of")) - F.col("_rows")
-    ).drop("_rows")
-    within = F.row_number().over(Window.partitionBy(shard, "_run").orderBy(*order)) - 1
-    return (
-        rows.withColumn(name, within).join(F.broadcast(before), (F.col(shard) == F.col("_shard")) & (F.col("_run") == F.col("_of")))
-        .withColumn(name, F.col(name) + F.col("_before")).drop("_run", "_shard", "_of", "_before")
-    )  # the broadcast has one small row for each shard and run
+    largest = rows.groupBy(shard).count().agg(F.max("count")).first()[0] or 1
+    names, keys = [c for c in rows.columns if c != name], [f"_key{i}" for i in range(len(order))]
+    sorted_by = [F.col(c) if isinstance(c, str) else c for c in order]
+    rows = rows.select(
+        F.struct(*names).alias("_row"), F.col(shard).alias("_shard"), F.pmod(F.xxhash64(*order), F.lit(-(-largest // per_run))).alias("_run"),
+        *[c.alias(k) for c, k in zip(sorted_by, keys)],
+    )
+    lengths = rows.groupBy(F.col("_shard").alias("_in"), F.col("_run").alias("_of")).agg(F.count("*").alias("_rows"))
+    before = lengths.withColumn("_before", F.sum("_rows").over(Window.partitionBy("_in").orderBy("_of")) - F.col("_rows")).drop("_rows")
+    numbered = rows.withColumn("_at", F.row_number().over(Window.partitionBy("_shard", "_run").orderBy(*keys)) - 1)
+    placed = numbered.join(F.broadcast(before), F.col("_shard").eqNullSafe(F.col("_in")) & (F.col("_run") == F.col("_of")))  # a small row for each run
+    return placed.select(*[F.col("_row").getField(n).alias(n) for n in names], (F.col("_at") + F.col("_before")).alias(name))

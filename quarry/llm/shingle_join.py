@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
+from quarry.llm.groups import is_marked
 from quarry.llm.link_counts import count_links
 from quarry.llm.words import mix, shingle_sets
 from quarry.session import run_folder
@@ -359,7 +360,11 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, part: i
     first = grouped.groupBy("root").agg(F.min(rank).alias("first"))
     extra = grouped.join(first, "root").where(rank != F.col("first")).select(name.alias("_id"), F.col("node").alias("_node"))
     extra = _write(docs.sparkSession, extra, run_folder(docs.sparkSession, "near_copies"))
-    keyed = docs.select(F.struct("*").alias("_row"), name.alias("_id"), F.coalesce(shingle_node("text", width)["node"], F.lit(0)).alias("_node"))
+    repeated = nodes.groupBy(name.alias("_id")).count().where("count > 1").select("_id")
+    perhaps = is_marked(F.xxhash64("_id"), extra.select("_id").union(repeated).select(F.xxhash64("_id").alias("key")))
+    whole = docs.select(F.struct("*").alias("_row"), name.alias("_id")).withColumn("_perhaps", perhaps)  # only these rows are moved
+    keyed = whole.where("_perhaps").withColumn("_node", F.coalesce(shingle_node("_row.text", width)["node"], F.lit(0)))
     copy = F.row_number().over(Window.partitionBy("_id", "_node").orderBy("_id"))
     kept = keyed.withColumn("_copy", copy).where("_copy = 1").join(extra, ["_id", "_node"], "left_anti")
+    kept = whole.where("NOT _perhaps").select("_row").union(kept.select("_row"))
     return kept.select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])

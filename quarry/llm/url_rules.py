@@ -149,8 +149,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     blocked = sorted({r.key for r in rules if not r.allow})
     allowed = sorted({r.key for r in rules if r.allow} - set(blocked))
     block, allow = (build_cascade(spark, k, corpus.select(F.explode(keys).alias("key")), most) for k in (blocked, allowed))
-    found = F.get(F.filter(F.col("_keys"), lambda k: is_listed(k, block) | is_listed(k, allow)), 0)
+    found = F.get(F.filter(keys, lambda k: is_listed(k, block) | is_listed(k, allow)), 0)
     return (
-        judged.withColumn("_keys", keys).withColumn("rule", found).drop("_keys")
+        judged.withColumn("rule", found)
         .withColumn("verdict", F.when(F.coalesce(is_listed(F.col("rule"), block), F.lit(False)), "block").otherwise("allow"))
     )
