@@ -17,7 +17,10 @@ SHARDS = 40
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; all of them if there are no labels to learn from."""
+    """Documents that the quality classifier accepts; all of them if there are no labels to learn from.
+
+    A null text is scored like an empty one. Equal texts get equal scores, so they stay or go together.
+    """
     _, model = jobs.learn_quality(spark, docs, sf_dir)
     return docs.where(quality.quality_score(quality.statistics("text"), model) >= 0.5)
 
@@ -33,12 +36,20 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights."""
+    """Documents repeated or left out so that sources reach their target weights.
+
+    A null source is a source too. Rows with equal ids are taken equally often; null and empty texts
+    have no words, and are taken as often as others of their source.
+    """
     return mixing.mix(docs)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their ``shard`` and their position in it, ``slot`` (columns of these names are replaced)."""
+    """All documents with their ``shard`` and their position in it, ``slot`` (columns of these names are replaced).
+
+    Rows with equal ids share a shard, and so do all rows without one; equal rows have neighbouring or
+    interchangeable positions. A null text counts as empty.
+    """
     placed = docs.drop("shard").withColumn("shard", sharding.rendezvous_shard("doc_id", SHARDS))
     return sharding.number_in_shards(placed, "shard", [F.col("doc_id"), F.xxhash64("text")])
 
