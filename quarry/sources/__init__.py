@@ -12,6 +12,7 @@ from quarry.sources.files import (
 )
 from quarry.sources.jdbc import ROWS_PER_RANGE, JdbcSource, key_ranges, read_jdbc, read_jdbc_many, read_jdbc_ranges
 from quarry.sources.local import from_rdd, from_rows
+from quarry.sources.quoted import read_quoted_text
 
 __all__ = [
     "ROWS_PER_RANGE",
@@ -27,6 +28,7 @@ __all__ = [
     "read_jdbc_ranges",
     "read_parquet",
     "read_path_sql",
+    "read_quoted_text",
     "read_table",
     "read_table_path",
     "table_path",
