@@ -134,3 +134,16 @@ def daily_mart(spark: SparkSession, rides_path: str, opens_path: str, table: str
     ensure_database(spark, table.split(".")[0])
     daily = A.usage_daily(load_ride_text(spark, rides_path), load_app_open_text(spark, opens_path))
     return switch_table(daily, table, run_folder(spark, "usage_daily"))
+
+
+def app_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every user: openings less than 30 minutes apart count as one."""
+    return A.sessions(app_opens(spark, root))
+
+
+APP_SESSIONS_SQL = """
+WITH o AS (SELECT user_id, open_time, open_time - lag(open_time) OVER (PARTITION BY user_id ORDER BY open_time) < INTERVAL 30 MINUTE AS goes_on
+           FROM app_opens WHERE user_id IS NOT NULL AND open_time IS NOT NULL),
+     s AS (SELECT user_id, open_time, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY open_time ROWS UNBOUNDED PRECEDING) AS visit FROM o)
+SELECT user_id, min(open_time) AS session_start, max(open_time) AS session_end, count(*) AS opens FROM s GROUP BY user_id, visit
+"""

@@ -221,3 +221,8 @@ SELECT CAST(10 * p // n + 1 AS INTEGER) AS band, count(*) AS clients, min(PD) AS
        count(*) FILTER (d = 1) AS defaults, count(*) FILTER (d = 1) / count(*) AS default_rate
 FROM p GROUP BY 1
 """
+
+
+def portfolio_pd_recalibration(spark: SparkSession, root: str) -> DataFrame:
+    """Every client's PD, corrected by the defaults observed."""
+    return C.recalibrated_pd(portfolio(spark, root))

@@ -14,7 +14,7 @@ from quarry.jobs.common import load, sql_round
 from quarry.plans import rides as R
 from quarry.session import output_folder, pin_utc, run_folder
 from quarry.sinks import ensure_database, overwrite_parquet, publish_reports, save_table, save_table_path
-from quarry.sources import empty_as_null, read_csv_typed, read_table_path
+from quarry.sources import empty_as_null, read_quoted_text, read_table_path
 
 # Shared SQL fragments: whole-second epoch, parsed decimal-comma price, the two duration measures.
 _SEC = "(epoch_us({c}) // 1000000)"
@@ -27,7 +27,7 @@ _UTC = "timezone('UTC', {c})"
 def load_ride_text(spark: SparkSession, path: str) -> DataFrame:
     """The ride export: comma-separated text with a header; values may hold commas, quotes and line breaks."""
     pin_utc(spark)
-    return empty_as_null(read_csv_typed(spark, path, R.RIDES_SCHEMA, ",", multi_line=True))
+    return empty_as_null(read_quoted_text(spark, path, R.RIDES_SCHEMA))
 
 
 def rides_table(spark: SparkSession, root: str) -> DataFrame:
@@ -371,3 +371,16 @@ SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, mont
        count(*) AS riders, cohort_size, count(*) / cohort_size AS share
 FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
 """
+
+
+def scooter_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Rides that overlap others on the same scooter, with the number of those."""
+    return R.double_bookings(rides_table(spark, root))
+
+
+SCOOTER_DOUBLE_BOOKINGS_SQL = """
+WITH r AS (SELECT DISTINCT id, scooter_id, start_time, finish_time FROM rides WHERE scooter_id IS NOT NULL AND finish_time > start_time)
+SELECT a.id, a.scooter_id, a.start_time, a.finish_time, count(*) AS conflicts
+FROM r a JOIN r b ON a.scooter_id = b.scooter_id AND a.id != b.id AND a.start_time < b.finish_time AND b.start_time < a.finish_time
+GROUP BY ALL
+"""

@@ -8,21 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(events: DataFrame, at: str, amount: str, name: str) -> DataFrame:
+def running_total(events: DataFrame, at: str, amount: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all rows whose instant ``at`` is not later than the row's own.
 
-    ``at`` holds no nulls. Rows are summed within their minute, minutes within their day, and each
-    sum so far is carried into the next range. The only window without partitions sees one row for each day.
+    With ``by``, only rows with equal values there count. ``at`` and ``by`` hold no nulls. Rows are summed within their minute, minutes within their day, and each
+    sum so far is carried into the next range. The widest window sees one row for each day.
     """
-    def before(*by: str) -> Column:
-        return F.coalesce(F.sum("_sum").over(Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def before(*order: str) -> Column:
+        return F.coalesce(F.sum("_sum").over(Window.partitionBy(*by, *order[:-1]).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     rows = events.withColumn("_minute", F.date_trunc("minute", at))
-    minutes = rows.groupBy("_minute").agg(F.sum(amount).alias("_sum")).withColumn("_day", F.date_trunc("day", "_minute"))
-    days = minutes.groupBy("_day").agg(F.sum("_sum").alias("_sum")).select("_day", before("_day").alias("_earlier"))
-    minutes = minutes.join(days, "_day").select("_minute", (F.col("_earlier") + before("_day", "_minute")).alias("_earlier"))
-    within = F.sum(amount).over(Window.partitionBy("_minute").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.join(minutes, "_minute").withColumn(name, F.col("_earlier") + within).drop("_minute", "_earlier")
+    minutes = rows.groupBy(*by, "_minute").agg(F.sum(amount).alias("_sum")).withColumn("_day", F.date_trunc("day", "_minute"))
+    days = minutes.groupBy(*by, "_day").agg(F.sum("_sum").alias("_sum")).select(*by, "_day", before("_day").alias("_earlier"))
+    minutes = minutes.join(days, [*by, "_day"]).select(*by, "_minute", (F.col("_earlier") + before("_day", "_minute")).alias("_earlier"))
+    within = F.sum(amount).over(Window.partitionBy(*by, "_minute").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.join(minutes, [*by, "_minute"]).withColumn(name, F.col("_earlier") + within).drop("_minute", "_earlier")
 
 
 def positions(df: DataFrame, order: Sequence[Column | str], folder: str, name: str = "position") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -96,3 +96,24 @@ def opens_vs_rides(opens: DataFrame, rides: DataFrame, year: int = 2018) -> Data
         F.coalesce("opens", F.lit(0)).cast("bigint").alias("opens"),
         F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"),
     )
+
+
+def sessions(opens: DataFrame, minutes: int = 30) -> DataFrame:
+    """Visits: a user's openings, each less than ``minutes`` after the one before, with first, last and number.
+
+    Openings without user or time are left out; repeated rows count each time. Openings in one slot of ``minutes``
+    always belong together, so each slot is reduced to one row before any rows are ordered, even for the busiest user.
+    """
+    length = minutes * 60_000_000
+    slots = (
+        opens.where("user_id IS NOT NULL AND open_time IS NOT NULL")
+        .groupBy("user_id", F.floor(F.unix_micros("open_time") / length).alias("slot"))
+        .agg(F.min("open_time").alias("first"), F.max("open_time").alias("last"), F.count("*").alias("opens"))
+    )
+    order = Window.partitionBy("user_id").orderBy("slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    begun = slots.withColumn("begins", F.coalesce((gap >= length).cast("int"), F.lit(1)))
+    return (
+        begun.withColumn("visit", F.sum("begins").over(order)).groupBy("user_id", "visit")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("opens").alias("opens")).drop("visit")
+    )

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
@@ -190,3 +193,26 @@ def pd_backtest(portfolio: DataFrame, folder: str, bands: int = 10) -> DataFrame
         )
         .withColumn("default_rate", F.col("defaults") / F.col("clients"))
     )
+
+
+def recalibrated_pd(portfolio: DataFrame) -> DataFrame:
+    """Each client's PD beside the rate at which clients of such PDs defaulted, in the same order of risk.
+
+    The rates are the least-squares fit that never falls as the PD rises. A client counts once; those without a
+    PD are left out. The fit learns from clients with outcome 0 or 1; a PD that none of them has takes the rate of the next
+    lower one, or else of the lowest. Without any outcome, all rates are null. Clients are reduced to one row for each PD
+    before the fit, whose steps (for n clients, some n^(2/3) at most) are all that leaves the executors.
+    """
+    clients = portfolio.where("PD IS NOT NULL AND NOT isnan(PD)").select("ID", "PD", "DEFAULT").dropDuplicates(["ID"])
+    known = clients.where("DEFAULT IN (0, 1)").groupBy(F.col("PD").cast("double").alias("features"))
+    known = known.agg(F.avg("DEFAULT").alias("label"), F.count("*").cast("double").alias("weight"))
+    if known.isEmpty():
+        return clients.withColumn("calibrated_pd", F.lit(None).cast("double"))
+    fitted = IsotonicRegression(weightCol="weight").fit(known)
+    lowest, rates = fitted.boundaries.toArray(), fitted.predictions.toArray()
+
+    @F.arrow_udf("double")
+    def rate(pd: pa.Array) -> pa.Array:
+        return pa.array(rates[np.maximum(np.searchsorted(lowest, np.asarray(pd), "right") - 1, 0)])
+
+    return clients.withColumn("calibrated_pd", rate(F.col("PD").cast("double")))

@@ -11,7 +11,7 @@ import re
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -284,3 +284,28 @@ def retention(rides: DataFrame) -> DataFrame:
         F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
         (F.col("month") - F.col("first")).alias("months_since"), "riders", "cohort_size", (F.col("riders") / F.col("cohort_size")).alias("share"),
     )
+
+
+def double_bookings(rides: DataFrame) -> DataFrame:
+    """Rides that overlap another ride on the same scooter, and how many such ``conflicts`` each has.
+
+    A ride counts once however often it is reported; those without a scooter or a finish after their
+    start are left out. Overlapping rides are those that start before this one finishes, less those that have
+    finished when it starts. Both are running counts, so no pair of rides is formed.
+    """
+    real = rides.where("scooter_id IS NOT NULL AND finish_time > start_time")
+    real = real.select("id", "scooter_id", "start_time", "finish_time").dropDuplicates(["id"])
+    just_before = F.col("finish_time") - F.expr("INTERVAL 0.000001 SECOND")
+
+    def event(of: str, at: Column | str, counted: int, sign: int) -> Column:
+        at = F.col(at) if isinstance(at, str) else at
+        return F.struct(F.lit(of).alias("of"), at.alias("at"), F.lit(counted).alias("counted"), F.lit(sign).alias("sign"))
+
+    events = real.select("*", F.inline(F.array(
+        event("starts", "start_time", 1, 0), event("starts", just_before, 0, 1), event("finishes", "finish_time", 1, 0), event("finishes", "start_time", 0, -1)
+    )))
+    return (
+        running_total(events, "at", "counted", "total", by=["scooter_id", "of"]).where("sign != 0")
+        .groupBy("id", "scooter_id", "start_time", "finish_time").agg((F.sum(F.col("sign") * F.col("total")) - 1).alias("conflicts"))
+        .where("conflicts > 0")
+    )

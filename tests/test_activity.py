@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from quarry.jobs.app_usage import daily_mart
 from quarry.jobs.loans import extend_history
 from quarry.operators import positions, running_total
-from quarry.plans.app_usage import ride_conversion
-from quarry.plans.credit import pd_backtest
+from quarry.plans.app_usage import ride_conversion, sessions
+from quarry.plans.credit import pd_backtest, recalibrated_pd
 from quarry.plans.loans import FEED_SCHEMA, loan_versions, version_history
-from quarry.plans.rides import RIDES_SCHEMA, peak_rides_daily, retention
+from quarry.plans.rides import RIDES_SCHEMA, double_bookings, peak_rides_daily, retention
 from quarry.sinks import switch_table
 
 UTC = dt.timezone.utc
@@ -142,3 +142,53 @@ def test_daily_mart_is_replaced(spark, tmp):
         assert [tuple(r) for r in got] == [("2018-03-01", 3, 1, 4, 2, 3.5), ("2018-03-02", 0, 0, 1, 1, None), ("2018-03-03", 1, 0, 0, 0, None)]
         assert spark.table("tests_mart.daily").count() == 3
     spark.sql("DROP TABLE tests_mart.daily")
+
+
+def test_double_bookings(spark):
+    draw = random.Random(6)
+    rows = [(i, u, draw.choice(["A", "a", "B ", "B", None]), s, f, p) for i, u, _, s, f, p in ride_rows(draw, 300, 3 * 1440)[:300]]
+    rows += [(900, 1, "C", START, START + dt.timedelta(seconds=1), None), (901, 2, "C", START + dt.timedelta(seconds=1), START + dt.timedelta(days=900), None)]
+    real = [r for r in rows if r[2] and r[4] and r[4] > r[3]]
+    want = {r[0]: sum(o[2] == r[2] and o[0] != r[0] and o[3] < r[4] and r[3] < o[4] for o in real) for r in real}
+    got = double_bookings(spark.createDataFrame(rows + rows[:30], RIDES_SCHEMA).repartition(5)).collect()
+    assert {r.id: r.conflicts for r in got} == {i: n for i, n in want.items() if n} and len(got) == len({r.id for r in got})
+    assert all((r.id, r.scooter_id) in {(o[0], o[2]) for o in real} for r in got)
+
+
+def test_sessions(spark):
+    draw = random.Random(7)
+    opens = [(draw.randrange(5), t) for t in moments(draw, 500, 3 * 1440)] + [(None, START), (1, None)]
+    opens += [(9, START + dt.timedelta(minutes=30 * i)) for i in range(3)] + [(8, START + dt.timedelta(minutes=30 * i, microseconds=-i)) for i in range(3)]
+    want = []
+    for user, at in sorted(o for o in opens if None not in o):
+        if want and want[-1][0] == user and at - want[-1][2] < dt.timedelta(minutes=30):
+            want[-1] = (user, want[-1][1], at, want[-1][3] + 1)
+        else:
+            want.append((user, at, at, 1))
+    got = sessions(spark.createDataFrame(opens, "user_id bigint, open_time timestamp")).collect()
+    assert sorted((r.user_id, r.session_start.astimezone(UTC), r.session_end.astimezone(UTC), r.opens) for r in got) == want
+
+
+def test_recalibrated_pd(spark):
+    draw = random.Random(8)
+    rows = [(i, draw.choice([None, float("nan"), 0.125, 1.5, draw.randrange(60) / 64]), draw.choice([None, 7, 0, 0, 1])) for i in range(400)]
+    rows += [(900, -1.0, None), (901, 99.0, None)]
+    clients = spark.createDataFrame(rows + rows[:50], "ID bigint, PD float, DEFAULT int")
+    kept = [r for r in rows if r[1] is not None and r[1] == r[1]]
+    known = {}
+    for _, pd, outcome in kept:
+        if outcome in (0, 1):
+            known.setdefault(pd, []).append(outcome)
+    steps = sorted(known)
+
+    def mean(a, b):
+        values = [v for pd in steps[a : b + 1] for v in known[pd]]
+        return sum(values) / len(values)
+
+    # The highest, over all beginnings, of the lowest mean up to any end.
+    best = [max(min(mean(a, b) for b in range(i, len(steps))) for a in range(i + 1)) for i in range(len(steps))]
+    want = {i: best[max(sum(s <= pd for s in steps) - 1, 0)] for i, pd, _ in kept}
+    got = recalibrated_pd(clients).collect()
+    assert len(got) == len(want) and {r.ID: r.calibrated_pd for r in got} == pytest.approx(want)
+    unknown = recalibrated_pd(clients.withColumn("DEFAULT", F.lit(None).cast("int"))).collect()
+    assert len(unknown) == len(want) and {r.calibrated_pd for r in unknown} == {None}
