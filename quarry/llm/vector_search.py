@@ -1,9 +1,9 @@
 """Exact top-k search by inner product: tiled matrix products and merged top lists.
 
-Vectors are packed into tiles. Each tile of queries meets each tile of
-candidates once; their scores are one matrix product, of which only the best k
-per query are kept. Top lists are merged tile by tile within a task and once
-more across tasks, so nothing but k rows per query and task is shuffled.
+Queries go to the tasks that scan the candidates, in blocks of bounded size.
+There, each tile of queries meets each tile of candidates in one matrix product,
+of which only the best k per query are kept. Top lists are merged tile by tile
+within a task and once more across tasks, so candidates are never shuffled.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import run_folder
+
 TILE = 2048  # vectors in a tile
-OPEN = 16  # query tiles whose top lists a task holds at once
-PACKED = "length int, ids binary, vectors binary"
+BLOCK = 16 * TILE  # queries that a task holds at once
+BLOCK_NUMBERS = 1 << 24  # and the numbers in their vectors: 128 MB at most
+LIST = "query_id bigint, vec_id bigint, score bigint"
 
 
 def usable(vector: Column) -> Column:
@@ -28,35 +32,17 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad, F.lit(False))
 
 
-def _pack(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, bytes, bytes]]:
-    """Tiles of vectors of one length, in order of their ids."""
+def _tiles(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and whole-number vectors, in tiles of vectors of one length."""
     ids, lengths = np.asarray(ids, np.int64), np.asarray(pc.list_value_length(vectors))
     for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        rows = rows[np.argsort(ids[rows], kind="stable")]
-        flat = np.asarray(pc.list_flatten(vectors.take(pa.array(rows))), np.float64)
-        matrix = np.floor(256 * flat).astype(np.int64).reshape(len(rows), length)
-        small = matrix.astype(np.int16)
-        matrix = small if (small == matrix).all() else matrix
-        for i in range(0, len(rows), TILE):
-            yield int(length), ids[rows[i : i + TILE]].tobytes(), matrix[i : i + TILE].dtype.char.encode() + matrix[i : i + TILE].tobytes()
-
-
-def _batch(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-    length, ids, vectors = zip(*rows)
-    return pa.RecordBatch.from_pydict({"length": pa.array(length, pa.int32()), "ids": pa.array(ids, pa.binary()), "vectors": pa.array(vectors, pa.binary())})
-
-
-def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            for tile in _pack(batch["id"], batch["vector"]):
-                yield _batch([tile])
-
-
-def _unpack(ids: bytes, vectors: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(ids, np.int64)
-    return ids, np.frombuffer(vectors, vectors[:1].decode(), offset=1).reshape(len(ids), length)
+        every = np.flatnonzero(lengths == length)
+        for i in range(0, len(every), TILE):
+            rows = every[i : i + TILE]
+            flat = np.asarray(pc.list_flatten(vectors.take(pa.array(rows))), np.float64)
+            matrix = np.floor(256 * flat).astype(np.int64).reshape(len(rows), length)
+            small = matrix.astype(np.int16)
+            yield ids[rows], small if (small == matrix).all() else matrix
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -76,34 +62,31 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return ids[order], scores[order]
 
 
-def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _search(block: Broadcast[list[tuple[np.ndarray, np.ndarray]]], k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def merged(lists: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         size = [len(ids) for ids, _ in lists.values()]
-        ids, scores = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in ([v[i] for v in lists.values()] for i in (0, 1)))
+        ids, scores = (np.concatenate([np.zeros(0, np.int64), *(v[i] for v in lists.values())]) for i in (0, 1))
         return pa.RecordBatch.from_pydict({"query_id": np.repeat(np.array(list(lists), np.int64), size), "vec_id": ids, "score": scores})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, bytes], dict[int, tuple[np.ndarray, np.ndarray]]] = {}
+        lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                length, query_ids, queries, ids, vectors = (batch[c][row].as_py() for c in ("length", "query_ids", "queries", "ids", "vectors"))
-                if (length, query_ids) not in held and len(held) >= OPEN:
-                    yield merged(held.pop(next(iter(held))))
-                lists = held.setdefault((length, query_ids), {})
-                (asked, a), (own, b) = _unpack(query_ids, queries, length), _unpack(ids, vectors, length)
-                for query, scores in zip(asked.tolist(), _product(a, b)):
-                    other = own != query
-                    found = own[other], scores[other]
-                    if query in lists:
-                        found = tuple(np.concatenate(x) for x in zip(best(*found, k), lists[query]))
-                    lists[query] = best(*found, k)
-        for lists in held.values():
-            yield merged(lists)
+            for own, candidates in _tiles(batch["id"], batch["vector"]):
+                for asked, queries in block.value:
+                    if queries.shape[1] != candidates.shape[1]:
+                        continue
+                    for query, scores in zip(asked.tolist(), _product(queries, candidates)):
+                        other = own != query
+                        found = best(own[other], scores[other], k)
+                        if query in lists:
+                            found = best(*(np.concatenate(x) for x in zip(found, lists[query])), k)
+                        lists[query] = found
+        yield merged(lists)
 
     return search
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id``, ``score``: the ``k`` best rows of ``vectors`` for each query.
 
     Both inputs have ``id`` (bigint) and ``vector`` (array of numbers), whose
@@ -112,29 +95,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     another length are no candidates, nor is any row with the query's own id.
     Repeated candidates count as often as they occur. If a query id repeats,
     its smallest vector is used. Equal scores are ordered by ``vec_id``.
+
+    Each ``block`` of queries is one pass over the candidates, whose top lists are written to the shared folder.
     """
+    spark, at = vectors.sparkSession, run_folder(vectors.sparkSession, "vector_search")
     vectors, queries = (x.select("id", "vector").where(F.col("id").isNotNull() & usable(F.col("vector"))) for x in (vectors, queries))
-    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-    tiles = max(1, math.ceil(queries.count() / TILE))
-    spread = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // tiles)
-
-    def pack_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        packed = _batch(list(_pack(rows["id"].combine_chunks(), rows["vector"].combine_chunks())))
-        return pa.Table.from_batches([packed]).add_column(0, "tile", pa.array([key[0].as_py()] * packed.num_rows, pa.int32()))
-
-    asked = (
-        queries.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")).groupBy("tile")
-        .applyInArrow(pack_tile, f"tile int, {PACKED}").withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    )
-    shards = (
-        vectors.mapInArrow(_pack_batches, PACKED)
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
-    )
-    lists = (
-        shards.join(asked, ["length", "tile", "part"]).select("length", "query_ids", "queries", "ids", "vectors")
-        .mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
-    )
+    queries.groupBy("id").agg(F.min("vector").alias("vector")).write.parquet(f"{at}/queries")
+    queries = spark.read.parquet(f"{at}/queries")
+    count, numbers = queries.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    blocks = max(1, math.ceil(count / block), math.ceil(numbers / BLOCK_NUMBERS))
+    for number in range(blocks):
+        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow()
+        shared = spark.sparkContext.broadcast(list(_tiles(*(rows[c].combine_chunks() for c in ("id", "vector")))))
+        vectors.mapInArrow(_search(shared, k), LIST).write.mode("append").parquet(f"{at}/lists")
+        shared.destroy()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return lists.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return spark.read.parquet(f"{at}/lists").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

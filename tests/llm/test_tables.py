@@ -43,13 +43,13 @@ def test_urls(spark):
     assert judge_urls(pages.where("false"), [Rule("a", "/", False)]).count() == 0
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_top_k(spark, large):
+@pytest.mark.parametrize("large, block", [(False, 100), (False, 2), (True, 100)])
+def test_top_k(spark, large, block):
     draw = np.random.default_rng(1)
     rows = [(int(i), [float(x) for x in draw.normal(size=4).round(1) * (1e12 if large else 1)]) for i in range(300)]
     odd = [(1000, None), (1001, [1.0, None, 1.0, 1.0]), (1002, [float("nan")] * 4), (1003, [float("inf")] * 4), (None, [9.0] * 4), (1004, [1.0]), rows[3]]
     data = spark.createDataFrame(rows + odd, "id bigint, vector array<double>").repartition(7)
-    got = top_k(data, data.where("id % 50 = 0"), 5).collect()
+    got = top_k(data, data.where("id % 50 = 0"), 5, block).collect()
     own = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
     want = []
     for q in range(0, 300, 50):
@@ -57,7 +57,8 @@ def test_top_k(spark, large):
         want += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)]
     kept = sorted(map(tuple, got))
     assert large or [k for k in kept if k[0] < 1000] == want
-    assert {k[0] for k in kept} == set(range(0, 300, 50)) | ({1000} - {1000})
+    assert {k[0] for k in kept} == set(range(0, 300, 50))
+    assert top_k(data.where("false"), data, 5).count() == top_k(data, data.where("false"), 5).count() == 0
 
 
 def test_components(spark):
