@@ -5,7 +5,8 @@ there is to count. Each set of shingles is stored as its difference to the set
 of the group's root: two sets differ just where their differences do, and those
 of near copies are short. A large group is cut into pools, and each pair of
 pools is one task. The number of pools and their size both grow with the square
-root of the group's size, so neither copies nor memory grow with the group.
+root of the group's size. Inside a task, sets close to the common root are
+counted by sorting; only those far from it are compared with others.
 """
 
 from __future__ import annotations
@@ -30,21 +31,37 @@ def count_similar(differences: list[np.ndarray], size: np.ndarray, copies: np.nd
     Sets are given by their ``size`` and their sorted difference to any common
     set. With ``cut``, only pairs of one of the first ``cut`` sets and a later one count.
     """
-    n = len(differences)
+    n, side = len(differences), np.arange(len(differences)) < cut
     values, owners = np.unique(np.concatenate(differences), return_counts=True)
     usual = values[2 * owners > n]  # taken out of most differences and put into the others, they leave short lists
     differences = [np.setxor1d(d, usual, assume_unique=True) for d in differences]
     length = np.array([len(d) for d in differences])
+
+    # Two sets differ in no more than both of their differences, so they are similar for sure if their reaches add up to 0 or less.
+    reach = (100 + percent) * length - (100 - percent) * size
+    out = np.zeros(n, np.int64)
+    for own, others in [(side, ~side), (~side, side)] if cut else [(~side, ~side)]:
+        order = np.argsort(reach[others])
+        total = np.concatenate([[0], np.cumsum(copies[others][order])])
+        out[own] = total[np.searchsorted(reach[others][order], -reach[own], "right")]
+    if not cut:
+        out -= copies * (reach <= 0)  # itself
+
+    # In every other pair, one set reaches above 0: compare each of those with the sets that reach less far.
     _, lists, listed = np.unique(np.concatenate(differences), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(n), length)[np.argsort(lists, kind="stable")]
     first, start = np.cumsum(listed) - listed, np.cumsum(length) - length
-    out = np.zeros(n, np.int64)
-    for i in range(cut or n - 1):
-        others = slice(cut or i + 1, n)
-        own = lists[start[i] : start[i] + length[i]]
-        own = own[listed[own] > 1]
-        many = listed[own]
-        places = np.repeat(first[own] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+    order = np.argsort(reach, kind="stable")
+    for at in range(int(np.searchsorted(reach[order], 0, "right")), n):
+        i = order[at]
+        others = order[np.searchsorted(reach[order[:at]], -reach[i], "right") : at]
+        others = others[side[others] != side[i]] if cut else others
+        if not len(others):
+            continue
+        shared = lists[start[i] : start[i] + length[i]]
+        shared = shared[listed[shared] > 1]
+        many = listed[shared]
+        places = np.repeat(first[shared] - (np.cumsum(many) - many), many) + np.arange(many.sum())
         both = np.bincount(owner[places], minlength=n)[others]
         total = size[i] + size[others]
         twice_shared = total - length[i] - length[others] + 2 * both
