@@ -32,6 +32,9 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
+FILES_PER_BATCH = 1000  # unless a stream is given another limit
+
+
 def read_stream_rate(spark: SparkSession, rows_per_second: int = 100) -> DataFrame:
     """Source of ``(timestamp, value)`` rows at a fixed rate."""
     return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
@@ -56,10 +59,11 @@ def read_stream_files(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New files under ``path`` (a folder, or one file) as they arrive, with a declared schema."""
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """New files under ``path`` (a folder, or one file) as they arrive, with a declared schema.
+
+    A batch, also the first one over a long history, takes ``max_files_per_trigger`` files at most.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.load(stream_path(path))
 
 
