@@ -155,6 +155,11 @@ def test_double_bookings(spark):
     assert all((r.id, r.scooter_id) in {(o[0], o[2]) for o in real} for r in got)
 
 
+def test_double_bookings_move_rides_few_times(spark):
+    plan = double_bookings(spark.createDataFrame([], RIDES_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 5  # only those by period (listed twice, run once) and by ride move every ride
+
+
 def test_sessions(spark):
     draw = random.Random(7)
     opens = [(draw.randrange(5), t) for t in moments(draw, 500, 3 * 1440)] + [(None, START), (1, None)]
