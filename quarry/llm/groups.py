@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 LARGE = 1000  # a group is large if it has more than this part of all rows, so there are fewer large groups than this
 MARKS = 1 << 27  # bits of a map of marks: 16 MB
 SUM_TASKS = 16
+SLICE = 1 << 16  # numbers of a long row that are added up in one place
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -75,3 +76,22 @@ def add_up(parts: DataFrame, tasks: int = SUM_TASKS) -> np.ndarray | None:
     """
     found = parts.repartition(tasks).mapInArrow(_add, "sums binary").collect()
     return sum(np.frombuffer(r.sums, np.float64) for r in found) if found else None
+
+
+def cut_slices(numbers: np.ndarray, task: int) -> pa.RecordBatch:
+    """A task's long row of numbers as rows ``task``, ``slice``, ``sums`` for :func:`add_slices`."""
+    parts = [numbers[i : i + SLICE].astype(np.float64).tobytes() for i in range(0, len(numbers), SLICE)]
+    columns = [pa.array([task] * len(parts), pa.int32()), pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["task", "slice", "sums"])
+
+
+def _add_slice(rows: pa.Table) -> pa.Table:
+    ordered = rows.sort_by("task")  # so that the last digits do not depend on which task ends first
+    total = sum(np.frombuffer(x.as_buffer(), np.float64) for chunk in ordered["sums"].chunks for x in chunk)
+    return pa.table({"slice": ordered["slice"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+
+def add_slices(parts: DataFrame) -> np.ndarray:
+    """The sum of long rows of numbers, one from each task, in slices; the driver gets no more than one such row."""
+    found = parts.groupBy("slice").applyInArrow(_add_slice, "slice int, sums binary").collect()
+    return np.concatenate([np.frombuffer(r.sums, np.float64) for r in sorted(found, key=lambda r: r.slice)])

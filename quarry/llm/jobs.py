@@ -11,6 +11,7 @@ from quarry.llm import (
     decontaminate, license_scan, mixing, quality, sharding, shingle_join, token_alignment, tokens, toxicity, url_rules, vector_search, warc,
     whitening,
 )
+from quarry.llm.groups import is_marked
 from quarry.session import run_folder
 
 
@@ -42,11 +43,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, and whether it passes the calibrated threshold of its language."""
     documents = table(spark, root, "documents")
-    labels = (
-        table(spark, root, "labels").where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id")))
-        .orderBy(F.xxhash64("doc_id"), "toxic").limit(toxicity.MAX_EXAMPLES).select("doc_id", "toxic")
-    )  # a bounded sample of small rows
-    model = toxicity.fit_toxicity(documents.join(F.broadcast(labels), "doc_id").select("text", "toxic", "lang"))
+    labels = table(spark, root, "labels").where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    labelled = documents.where("doc_id IS NOT NULL").where(is_marked(F.xxhash64("doc_id"), labels.select(F.xxhash64("doc_id").alias("key"))))
+    model = toxicity.fit_toxicity(labelled.join(labels, "doc_id").select("text", "toxic", "lang"))  # no other texts are moved
     score = toxicity.toxicity_score("text", model)
     return (
         documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), "lang")

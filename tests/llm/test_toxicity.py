@@ -22,6 +22,19 @@ def test_spans_respond_as_the_whole_text(monkeypatch, steady):
 
 
 def test_longest_texts_are_left_out_beyond_the_limit():
-    assert toxicity.longest_taken(np.array([5, 0, 2, 2, 9]), 9) == 5
-    assert toxicity.longest_taken(np.array([5, 0, 2, 2, 9]), 3) == 0
-    assert toxicity.longest_taken(np.array([5, 5]), 9) == toxicity.longest_taken(np.array([]), 9) == -1
+    # They are left out of a run only, and make the next: every text is learnt from.
+    assert toxicity.runs(np.array([5, 0, 2, 2, 9]), 9) == [slice(0, 4), slice(4, 5)]
+    assert toxicity.runs(np.array([5, 0, 2, 2, 9]), 3) == [slice(0, 1), slice(1, 3), slice(3, 4), slice(4, 5)]
+    assert toxicity.runs(np.array([5, 5]), 9) == [slice(0, 1), slice(1, 2)] and toxicity.runs(np.array([]), 9) == []
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    # Invented words: all toxic texts come last, after more texts than one task learns from alone.
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    monkeypatch.setattr(toxicity, "LEARNER_ROWS", 3000)
+    rows = [(f"fine{i % 50} and calm", 0, "en") for i in range(12_500)] + [(f"zorg{i % 50} and calm", 1, "en") for i in range(500)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"))
+    assert model is not None
+    tried = spark.createDataFrame([("a zorg7",), ("a fine7",)], "text string")
+    toxic, fine = [r[0] for r in tried.select(toxicity.toxicity_score("text", model)).collect()]
+    assert toxic > 0.7 > 0.3 > fine
