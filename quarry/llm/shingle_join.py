@@ -36,6 +36,7 @@ RARITY_BUCKETS = 1 << 18  # counters that tell frequent shingles from rare ones
 PART = 100_000  # shingles that a part of a block holds
 BINS = 256  # numbers in the sketch of a set
 WANTED_BITS = 1 << 25  # of the map of nodes whose texts are needed: 4 MB, whatever the corpus
+ROWS = 500  # texts whose sets a task holds at once
 SKETCHED = 2000  # nodes of the largest block that sketches are compared in
 _U = np.uint64
 
@@ -77,10 +78,17 @@ def _rarity(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return of
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time: the sets of a whole batch take more memory than its texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def _distinct_texts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[int], list[int], list[np.ndarray]]]:
-    """Rows of each batch whose set of shingles is new to this task, with their nodes and sets."""
+    """Rows of parts of each batch whose set of shingles is new to this task, with their nodes and sets."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in _in_parts(batches):
         rows, nodes, sets = [], [], []
         for i, shingles in enumerate(shingle_sets(batch["text"], width)):
             node = _node(shingles)
@@ -96,20 +104,21 @@ def _postings(width: int, percent: int, rarity) -> Callable[[Iterator[pa.RecordB
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = rarity.value
         for _, _, nodes, sets in _distinct_texts(batches, width):
-            for at in range(0, len(sets), 500):
-                rare = []
-                for s in sets[at : at + 500]:
-                    keep = len(s) - -(-percent * len(s) // 100) + 1
-                    rare.append(s[np.lexsort((s, counts[(s & _U(RARITY_BUCKETS - 1)).astype(np.int64)]))[:keep]])
-                kept = [len(r) for r in rare]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(rare).view(np.int64)),
-                        pa.array(np.repeat(np.array(nodes[at : at + 500], np.int64), kept)),
-                        pa.array(np.repeat(np.array([len(s) for s in sets[at : at + 500]], np.int32), kept)),
-                    ],
-                    ["shingle", "node", "size"],
-                )
+            if not sets:
+                continue
+            rare = []
+            for s in sets:
+                keep = len(s) - -(-percent * len(s) // 100) + 1
+                rare.append(s[np.lexsort((s, counts[(s & _U(RARITY_BUCKETS - 1)).astype(np.int64)]))[:keep]])
+            kept = [len(r) for r in rare]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(rare).view(np.int64)),
+                    pa.array(np.repeat(np.array(nodes, np.int64), kept)),
+                    pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), kept)),
+                ],
+                ["shingle", "node", "size"],
+            )
 
     return of
 

@@ -231,3 +231,10 @@ def test_long_texts_without_spaces_take_linear_time():
         once = time.process_time() - start
         assert tokens.count_tokens(text, encoder) == want
         assert time.process_time() - start - once < 3 * once + 1
+
+
+def test_few_sets_of_a_batch_are_held_at_once():
+    texts = [f"word{i} and {i} more words of it" for i in range(1300)]
+    parts = list(shingle_join._distinct_texts(iter([pa.RecordBatch.from_pydict({"text": texts + texts[:100]})]), 4))
+    assert max(len(sets) for *_, sets in parts) <= 500 and sum(len(nodes) for _, _, nodes, _ in parts) == 1300
+    assert [t for batch, rows, *_ in parts for t in batch["text"].take(pa.array(rows, pa.int64())).to_pylist()] == texts
