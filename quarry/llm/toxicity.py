@@ -63,12 +63,16 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes) if codes else np.zeros((0, 2), np.int32), np.array(first)
 
 
+def _embed(embedding: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return embedding.take(codes[:, 0], 0) + embedding.take(codes[:, 1], 0)
+
+
 def _responses(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    """Filter responses at every place of ``x`` (padded at its end)."""
+    """A row of responses for each filter, at every place of ``x`` (padded at its end)."""
     width = len(kernel)
-    out = x[: len(x) - width + 1] @ kernel[0]
+    out = kernel[0].T @ x[: len(x) - width + 1].T
     for i in range(1, width):
-        out += x[i : len(x) - width + 1 + i] @ kernel[i]
+        out += kernel[i].T @ x[i : len(x) - width + 1 + i].T
     return out
 
 
@@ -80,10 +84,10 @@ def _strongest(embedding: np.ndarray, filters: dict[int, np.ndarray], codes: np.
         part = codes[at : at + SPAN + pad]
         ends = at + SPAN + pad >= len(codes)
         x = np.zeros((len(part) + pad * ends, DEPTH), np.float32)
-        x[: len(part)] = embedding[part].sum(1)
+        x[: len(part)] = _embed(embedding, part)
         found = [_responses(x, filters[w]) for w in WIDTHS]
-        top = np.concatenate([r.max(0) for r in found])
-        place = np.where(top > best, np.concatenate([r.argmax(0) for r in found]) + at, place)
+        top = np.concatenate([r.max(1) for r in found])
+        place = np.where(top > best, np.concatenate([r.argmax(1) for r in found]) + at, place)
         best = np.maximum(best, top)
     return best, place
 
@@ -154,7 +158,7 @@ def learn(weights: Weights, codes: list[np.ndarray], toxic: np.ndarray, rate: fl
                     place = places[own] + j
                     inside = place < len(codes[i])
                     words = codes[i][place[inside]]
-                    grads[0][first[k] + j][:, inside] += (embedding[words].sum(1) * back[own][inside, None]).T
+                    grads[0][first[k] + j][:, inside] += (_embed(embedding, words) * back[own][inside, None]).T
                     touched.append(words)
                     steps.append((filters[w][j] * back[own]).T[inside])
         for p, g, v in zip(dense, grads, speed):
