fleet_peak_rides_daily: shuffle ride starts and finishes once, not once per step

Symptom: The report shuffled about six times as much as it read: 377 MB written and 477 MB read for 0.06 GB of rides.
Evidence: The plan grouped starts and finishes by instant three times, each time with other columns, so Spark could not reuse a shuffle. The running total then moved sums by minute, of which there are nearly as many as rides.
Fix: running_total sums by hour, which tasks reduce before anything is moved, and both of its reads of the instants share one shuffle. Nothing new is broadcast. Rows with a null instant or key are now left out of every sum, also of those after them.
Effect: at 1 GB of input CPU 584 -> 388 s, shuffle 3.18 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 680 -> 604 MB; at 6 GB of input CPU 2336 -> 1573 s, shuffle 18.24 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 530 -> 376 s, shuffle 3.18 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 680 -> 604 MB.

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 def running_total(events: DataFrame, at: str, amount: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all rows whose instant ``at`` is not later than the row's own.
 
-    With ``by``, only rows with equal values there count. ``at`` and ``by`` hold no nulls. Rows are summed within their minute, minutes within their day, and each
-    sum so far is carried into the next range. The widest window sees one row for each day.
+    With ``by``, only rows with equal values there count. Rows with a null in ``at`` or ``by`` are left out. Rows are summed within their hour, and the sum of
+    all earlier hours is added. Each task reduces its rows to one for each hour before hours are put in order, so the widest window sees one row for each hour.
     """
-    def before(*order: str) -> Column:
-        return F.coalesce(F.sum("_sum").over(Window.partitionBy(*by, *order[:-1]).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    rows = events.withColumn("_minute", F.date_trunc("minute", at))
-    minutes = rows.groupBy(*by, "_minute").agg(F.sum(amount).alias("_sum")).withColumn("_day", F.date_trunc("day", "_minute"))
-    days = minutes.groupBy(*by, "_day").agg(F.sum("_sum").alias("_sum")).select(*by, "_day", before("_day").alias("_earlier"))
-    minutes = minutes.join(days, [*by, "_day"]).select(*by, "_minute", (F.col("_earlier") + before("_day", "_minute")).alias("_earlier"))
-    within = F.sum(amount).over(Window.partitionBy(*by, "_minute").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.join(minutes, [*by, "_minute"]).withColumn(name, F.col("_earlier") + within).drop("_minute", "_earlier")
+    events, hour = events.where(" AND ".join(f"`{c}` IS NOT NULL" for c in (at, *by))), F.date_trunc("hour", at)
+    hours = events.groupBy(*by, hour.alias("_hour")).agg(F.sum(amount).alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy(*by).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(*by, "_hour", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    within = F.sum(amount).over(Window.partitionBy(*by, "_hour").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = events.repartition(*by, hour).withColumn("_hour", hour).withColumn("_within", within)  # the hour itself is not moved
+    # every row has its hour; an inner join would filter one read of the events and not the other, and Spark would shuffle them twice
+    return rows.join(hours, [*by, "_hour"], "left").withColumn(name, F.col("_earlier") + F.col("_within")).drop("_hour", "_earlier", "_within")
 
 
 def positions(df: DataFrame, order: Sequence[Column | str], folder: str, name: str = "position") -> DataFrame:

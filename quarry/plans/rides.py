@@ -264,10 +264,12 @@ def peak_rides_daily(rides: DataFrame) -> DataFrame:
     """
     real = rides.where("finish_time > start_time").select("id", "start_time", "finish_time").dropDuplicates(["id"])
     ends = F.array(
-        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
-        F.struct(F.col("finish_time").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")),
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("started"), F.lit(0).alias("finished")),
+        F.struct(F.col("finish_time").alias("at"), F.lit(0).alias("started"), F.lit(1).alias("finished")),
     )
-    instants = real.select(F.inline(ends)).groupBy("at").agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+    instants = real.select(F.inline(ends)).groupBy("at").agg(F.sum("started").alias("started"), F.sum("finished").alias("finished"))
+    # the total reads the instants twice: as both reads need both counts, Spark shuffles the instants once
+    instants = instants.withColumn("change", F.col("started") - F.col("finished"))
     return (
         running_total(instants, "at", "change", "under_way").where("started > 0")
         .groupBy(time_label("at", "day").alias("day"))

@@ -49,6 +49,20 @@ def test_peak_rides(spark):
     assert peak_rides_daily(spark.createDataFrame([], RIDES_SCHEMA)).count() == 0
 
 
+def test_peak_rides_are_shuffled_once_by_instant(spark):
+    report = peak_rides_daily(spark.createDataFrame(ride_rows(random.Random(6), 50), RIDES_SCHEMA))
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange hashpartitioning(at#") == 1 and plan.count("- Exchange hashpartitioning(id#") == 1
+
+
+def test_peak_rides_of_repeated_and_missing_ids(spark):
+    end = START + dt.timedelta(days=2)
+    rows = [(None, 1, None, START, end, None)] * 2 + [(1, 2, None, START, end, None)] * 3 + [(2, 3, None, START, None, None), (3, 3, None, None, end, None)]
+    got = peak_rides_daily(spark.createDataFrame(rows, RIDES_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("2018-02-27", 2, 2)]
+
+
 def test_ride_conversion(spark):
     draw = random.Random(2)
     rides = ride_rows(draw, 150)
@@ -96,6 +110,15 @@ def test_running_total(spark):
     assert sorted((r["at"].astimezone(UTC), r.n, r.total) for r in got) == sorted((t, n, sum(m for u, m in rows if u <= t)) for t, n in rows)
 
 
+def test_running_total_of_each_key(spark):
+    draw = random.Random(7)
+    rows = [(draw.choice("ab"), t, draw.randrange(-5, 9)) for t in moments(draw, 300, 3000)]
+    odd = [(None, START, 1), ("a", None, 1)]  # belong to no key or instant
+    got = running_total(spark.createDataFrame(rows + odd, "k string, at timestamp, n int"), "at", "n", "total", by=["k"]).collect()
+    want = sorted((k, t, n, sum(m for j, u, m in rows if j == k and u <= t)) for k, t, n in rows)
+    assert sorted((r.k, r["at"].astimezone(UTC), r.n, r.total) for r in got) == want
+
+
 def test_risk_bands_are_equally_large(spark, tmp):
     rows = [(i, 0.5 if i % 3 else i / 100, i % 2) for i in range(47)]
     odd = [rows[3], (100, None, 1), (101, float("nan"), 1), (102, 0.1, None)]
