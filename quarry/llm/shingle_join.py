@@ -30,7 +30,8 @@ from quarry.llm.components import components
 from quarry.llm.groups import is_marked
 from quarry.llm.link_counts import count_links
 from quarry.llm.words import mix, shingle_sets
-from quarry.session import run_folder
+from quarry.session import run_folder, unique_name
+from quarry.sinks import drop_tables
 
 RARITY_BUCKETS = 1 << 18  # counters that tell frequent shingles from rare ones
 PART = 100_000  # shingles that a part of a block holds
@@ -262,6 +263,19 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _write_by_node(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` in buckets by ``node``, so that joins by node read it where it lies.
+
+    Only a catalog table can have buckets; its entry is dropped at once, the files stay.
+    """
+    name = unique_name("by_node")
+    buckets = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or spark.conf.get("spark.sql.shuffle.partitions")
+    df.write.bucketBy(int(buckets), "node").option("path", path).saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    drop_tables(spark, [name])
+    return stored
+
+
 def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, part: int = PART) -> tuple[DataFrame, DataFrame]:
     """Links ``a``, ``b`` that join all similar nodes (not every pair of a group), and ``node``, ``text`` of these nodes and some more.
 
@@ -291,7 +305,7 @@ def similar_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int, p
     members = _write(spark, promising.union(members.join(large, "block", "left_semi").select("block", "node", "size")), f"{at}/members")
     wanted = spark.sparkContext.broadcast(_wanted(members))
     known = texts.mapInArrow(_texts(width, wanted), "node bigint, text string").join(members.select("node").distinct(), "node", "left_semi")
-    known = _write(spark, known.dropDuplicates(["node"]), f"{at}/texts")
+    known = _write_by_node(spark, known.dropDuplicates(["node"]), f"{at}/texts")  # three steps join these texts
 
     members = members.join(members.groupBy("block").agg(F.min("node").alias("head")), "block").select(F.col("head").alias("block"), "node", "size").distinct()
     parts = members.groupBy("block").agg(F.ceil(F.sum("size") / part).cast("int").alias("parts")).where("parts > 1")

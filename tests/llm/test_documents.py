@@ -68,6 +68,17 @@ def test_similar_documents(docs, width, percent, part):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_texts_of_similar_nodes_are_joined_where_they_lie(spark, docs):
+    nodes = docs.select(shingle_join.shingle_node("text", 4).alias("of")).select("of.*")
+    tables = spark.catalog.listTables()
+    links, texts = shingle_join.similar_links(docs, nodes, 4, 85)
+    ends = links.select(F.col("a").alias("node")).distinct()
+    joined = ends.join(texts.hint("merge"), "node")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and joined.count() == ends.count() > 0  # only the links are shuffled
+    assert spark.catalog.listTables() == tables
+
+
 def test_sketches_of_huge_sets_rule_nothing_out():
     full = np.full(shingle_join.BINS, (1 << 16) - 1, np.uint16).tobytes()
     rows = pa.RecordBatch.from_pydict({"block": [1, 1], "node": [1, 2], "size": [25_000_000] * 2, "sketch": [full] * 2})
